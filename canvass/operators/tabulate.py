@@ -66,10 +66,14 @@ def crosstab_ordinal(df: DataFrame, row: str, col: str, scaled: str, levels: Seq
 
 
 def crosstab_share(df: DataFrame, row: str, col: str, dp: int = 1) -> DataFrame:
-    """Each cell as a % of its row total, rounded half to even."""
-    cells = crosstab(df, row, col)
+    """Each observed cell as a % of all rows with that row value, half to even.
+
+    Rows whose ``col`` is missing count in the row total but get no cell.
+    """
+    cells = df.where(F.col(row).isNotNull()).groupBy(row, col).agg(_count())
     row_total = F.sum("n").over(Window.partitionBy(row))
-    return cells.withColumn("pct", percent(F.col("n"), row_total, dp))
+    shares = cells.withColumn("pct", percent(F.col("n"), row_total, dp))
+    return shares.where(F.col(col).isNotNull())
 
 
 def _stack(df: DataFrame, cols: Sequence[str], id_cols: Sequence[str], value: str) -> DataFrame:

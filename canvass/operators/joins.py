@@ -1,0 +1,22 @@
+"""Join helpers that broadcast only sides whose size has been checked."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Rows up to which a side is broadcast; larger sides are shuffled.
+BROADCAST_MAX_ROWS = 20_000
+
+
+def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner",
+               max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Join ``small`` onto ``big``, broadcasting it only when it is proven small.
+
+    The check counts at most ``max_rows + 1`` rows of ``small``.  Above the
+    bound the join is left to the planner (shuffled, with adaptive skew
+    handling), so a side that grows with the data never has to fit in memory.
+    """
+    n = small.limit(max_rows + 1).count()
+    side = F.broadcast(small) if n <= max_rows else small
+    return big.join(side, on, how)

@@ -406,6 +406,31 @@ def persona_summary(spark: SparkSession, tables_dir: str, selection: Selection =
     ).orderBy("position")
 
 
+# ---------------------------------------------------------------- uploads
+
+def _upload_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from canvass.sources.tables import read_table
+    return read_table(spark, tables_dir, "upload_lines")
+
+
+def upload_header_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each upload's header against the expected survey columns."""
+    from canvass.sources.uploads import header_check
+    return header_check(_upload_lines(spark, tables_dir))
+
+
+def import_csv_uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed survey rows parsed from the raw lines of partner-panel uploads."""
+    from canvass.sources.uploads import import_uploads
+    return import_uploads(_upload_lines(spark, tables_dir))
+
+
+def csv_upload_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Upload lines that cannot become survey rows, with the reason."""
+    from canvass.sources.uploads import upload_rejects
+    return upload_rejects(_upload_lines(spark, tables_dir))
+
+
 # ---------------------------------------------------------------- field work
 
 def _delay_micros():

@@ -65,6 +65,20 @@ def latest_response_per_respondent(spark: SparkSession, tables_dir: str) -> Data
 
 # ---------------------------------------------------------------- raw data tab
 
+def export_raw_csv(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Export the whole uncleaned survey as CSV part files and read the export back.
+
+    ``out_dir`` defaults to a fresh folder under the shared checkpoint folder.
+    The returned DataFrame is the exported data as read from the files.
+    """
+    from canvass.plans.survey import new_output_dir
+    from canvass.sources.csv_io import read_csv, write_csv
+    survey = Survey(spark, tables_dir).survey
+    target = out_dir or new_output_dir(spark, "survey-csv")
+    write_csv(survey, target)
+    return read_csv(spark, target, survey.schema)
+
+
 def raw_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows, columns and missing cells of the survey before cleaning."""
     return profiling.null_total(Survey(spark, tables_dir).survey)

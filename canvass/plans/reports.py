@@ -63,6 +63,52 @@ def latest_response_per_respondent(spark: SparkSession, tables_dir: str) -> Data
     return Survey(spark, tables_dir).survey
 
 
+# ---------------------------------------------------------------- streaming
+
+def _run_stream(spark: SparkSession, tables_dir: str, start, read, name: str) -> DataFrame:
+    from canvass.plans.survey import new_output_dir
+    from canvass.sources.tables import table_path
+    root = new_output_dir(spark, name)
+    q = start(spark, table_path(tables_dir, "responses"), f"{root}/out", f"{root}/checkpoint")
+    q.awaitTermination()
+    return read(spark, f"{root}/out")
+
+
+def stream_ingest_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the responses into the accepted store, quarantine and survey table;
+    returns the survey table once every available file has been read."""
+    from canvass.streaming.ingest_stream import read_survey, start_survey_stream
+    return _run_stream(spark, tables_dir, start_survey_stream, read_survey, "stream-ingest")
+
+
+def live_intent_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Respondents per persona and intent, maintained incrementally from the stream."""
+    from canvass.streaming.ingest_stream import read_intent_counts, start_live_intent_counts
+    return _run_stream(spark, tables_dir, start_live_intent_counts, read_intent_counts, "live-counts")
+
+
+def hourly_submission_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accepted on-time submissions per UTC submission hour and collector, from the stream."""
+    from canvass.streaming.ingest_stream import read_hourly_counts, start_hourly_counts
+    return _run_stream(spark, tables_dir, start_hourly_counts, read_hourly_counts, "hourly-counts")
+
+
+def live_intent_counts_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Batch form of :func:`live_intent_counts`: cell counts over the survey table."""
+    survey = Survey(spark, tables_dir).survey
+    cells = survey.where(F.col(PERSONA).isNotNull() & F.col(INTENT).isin(list(DEFAULT_SELECTION[INTENT])))
+    return cells.groupBy(PERSONA, INTENT).agg(F.count(F.lit(1)).alias("n"))
+
+
+def hourly_submission_counts_batch(spark: SparkSession, tables_dir: str, allowance_hours: int = 24) -> DataFrame:
+    """Batch form of :func:`hourly_submission_counts`."""
+    from canvass.functions.scalar import utc_hour_start
+    acc = Survey(spark, tables_dir).accepted
+    on_time = acc.where(_delay_micros() <= F.lit(allowance_hours * 3_600 * 1_000_000))
+    return on_time.groupBy(utc_hour_start("submitted_at").alias("window_start"), "collector_id").agg(
+        F.count(F.lit(1)).alias("submissions"))
+
+
 # ---------------------------------------------------------------- raw data tab
 
 def export_raw_csv(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

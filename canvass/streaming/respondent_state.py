@@ -1,0 +1,49 @@
+"""Per-respondent state for live cell counts (runs in Python workers).
+
+The module is pickled by value, so executors need only pandas, not this
+package, to run the state function.
+"""
+
+from __future__ import annotations
+
+import sys
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql.streaming.state import GroupState
+
+CELL_SCHEMA = "persona_label string, q25_subscription_intent string, delta long"
+CURRENT_SCHEMA = "sub_us long, rec_us long, rid long, persona_label string, q25_subscription_intent string"
+
+
+def move_respondent(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Emit -1 for the old cell and +1 for the new one when a newer submission arrives.
+
+    The state is the current submission's ordering key (submitted, received,
+    response id) and its cell; older or equal submissions change nothing, so
+    redelivered copies and replays are harmless.
+    """
+    best = None
+    for pdf in batches:
+        if pdf.empty:
+            continue
+        last = pdf.sort_values(["sub_us", "rec_us", "rid"]).iloc[-1]
+        cand = (int(last.sub_us), int(last.rec_us), int(last.rid),
+                last.persona_label, last.q25_subscription_intent)
+        if best is None or cand[:3] > best[:3]:
+            best = cand
+    if best is None:
+        return
+    old = state.get if state.exists else None
+    if old is not None and tuple(old[:3]) >= best[:3]:
+        return
+    out = []
+    if old is not None:
+        out.append((old[3], old[4], -1))
+    out.append((best[3], best[4], 1))
+    state.update(best)
+    yield pd.DataFrame(out, columns=["persona_label", "q25_subscription_intent", "delta"])
+
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -466,6 +466,65 @@ def persona_summary(spark: SparkSession, tables_dir: str, selection: Selection =
     ).orderBy("position")
 
 
+# ---------------------------------------------------------------- models
+
+def intent_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predict subscription intent (0/1/2) for held-out respondents.
+
+    Multinomial logistic regression on income score, self-efficacy, biggest
+    barrier (one-hot) and technology score, fitted on respondents whose
+    id is not a multiple of 5 and scored on those that are.
+    """
+    from canvass.operators.models import fit_classifier, holdout_split, score
+    clean = Survey(spark, tables_dir).clean.where(F.col("intent_score").isNotNull())
+    train, test = holdout_split(clean, RESPONDENT)
+    numeric = ["income_score", "q12_self_efficacy_score", "tech_score"]
+    model = fit_classifier(train, "intent_score", numeric, ["q18_biggest_barrier"])
+    return score(model, test, numeric).select(
+        RESPONDENT, F.col("intent_score").cast("int").alias("actual"),
+        F.col("prediction").cast("int").alias("predicted"))
+
+
+def wtp_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predict the willingness-to-pay score for held-out respondents.
+
+    Linear regression on income score, spend score, self-efficacy and forced
+    trade-off (one-hot), fitted on respondents whose id is not a multiple of 5.
+    """
+    from canvass.operators.models import fit_regressor, holdout_split, score
+    clean = Survey(spark, tables_dir).clean.where(F.col("wtp_score").between(1, 5))
+    train, test = holdout_split(clean, RESPONDENT)
+    numeric = ["income_score", "spend_score", "q12_self_efficacy_score"]
+    model = fit_regressor(train, "wtp_score", numeric, ["q24_forced_tradeoff"])
+    return score(model, test, numeric).select(
+        RESPONDENT, F.col("wtp_score").cast("int").alias("actual"), F.col("prediction").alias("predicted"))
+
+
+CLUSTER_FEATURES = ["actlvl_score", "activity4w_score", "junk_score", "tech_score", "comfort_score",
+                    "wtp_score", "q10_motivation_score", "q12_self_efficacy_score"]
+
+
+def persona_clustering(spark: SparkSession, tables_dir: str, selection: Selection = None, k: int = 6) -> DataFrame:
+    """Six k-means clusters of segment respondents on standardised behaviour and
+    attitude scores, next to their assigned persona."""
+    from canvass.operators.models import kmeans_assign
+    _, seg = _seg(spark, tables_dir, selection)
+    rows = seg.where(F.col("q10_motivation_score").isNotNull() & F.col("q12_self_efficacy_score").isNotNull())
+    out = kmeans_assign(rows.select(RESPONDENT, PERSONA, *CLUSTER_FEATURES), CLUSTER_FEATURES, k)
+    return out.select(RESPONDENT, PERSONA, F.col("cluster").cast("int"))
+
+
+def habit_association_rules(spark: SparkSession, tables_dir: str, selection: Selection = None,
+                            min_support: float = 0.05, min_confidence: float = 0.6) -> DataFrame:
+    """Association rules among workout types, add-ons, workout time, diet and
+    junk-food habits; each segment respondent is one basket."""
+    from canvass.operators.mining import association_rules, basket
+    _, seg = _seg(spark, tables_dir, selection)
+    items = basket(seg, [WORKOUT_PREFIX, ADDON_PREFIX],
+                   ["q9_workout_time", "q11_diet_preference", "q13_junk_food_frequency"])
+    return association_rules(seg.select(items.alias("items")), "items", min_support, min_confidence)
+
+
 # ---------------------------------------------------------------- uploads
 
 def _upload_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -27,7 +27,7 @@ from canvass.functions.scalar import first_word, format_value, percent, utc_date
 from canvass.operators import profiling, stats, tabulate
 from canvass.operators.clean import flag_rule
 from canvass.operators.selection import rank_by, sample_rows
-from canvass.plans.survey import DEFAULT_SELECTION, Survey
+from canvass.plans.survey import DEFAULT_SELECTION, Survey, survey_for
 from canvass.schema import (
     ADDON_PREFIX,
     CITY_TIER,
@@ -42,7 +42,7 @@ Selection = Mapping[str, Sequence | None] | None
 
 
 def _seg(spark: SparkSession, tables_dir: str, selection: Selection) -> tuple[Survey, DataFrame]:
-    s = Survey(spark, tables_dir)
+    s = survey_for(spark, tables_dir)
     return s, s.segment(selection)
 
 
@@ -50,17 +50,17 @@ def _seg(spark: SparkSession, tables_dir: str, selection: Selection) -> tuple[Su
 
 def ingest_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accepted submissions: tokens nulled, copies collapsed, invalid rows set aside."""
-    return Survey(spark, tables_dir).accepted
+    return survey_for(spark, tables_dir).accepted
 
 
 def quarantine_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rejected submissions with the first validation rule each breaks."""
-    return Survey(spark, tables_dir).quarantine
+    return survey_for(spark, tables_dir).quarantine
 
 
 def latest_response_per_respondent(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The survey table: each respondent's current submission."""
-    return Survey(spark, tables_dir).survey
+    return survey_for(spark, tables_dir).survey
 
 
 # ---------------------------------------------------------------- streaming
@@ -95,7 +95,7 @@ def hourly_submission_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def live_intent_counts_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Batch form of :func:`live_intent_counts`: cell counts over the survey table."""
-    survey = Survey(spark, tables_dir).survey
+    survey = survey_for(spark, tables_dir).survey
     cells = survey.where(F.col(PERSONA).isNotNull() & F.col(INTENT).isin(list(DEFAULT_SELECTION[INTENT])))
     return cells.groupBy(PERSONA, INTENT).agg(F.count(F.lit(1)).alias("n"))
 
@@ -103,7 +103,7 @@ def live_intent_counts_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
 def hourly_submission_counts_batch(spark: SparkSession, tables_dir: str, allowance_hours: int = 24) -> DataFrame:
     """Batch form of :func:`hourly_submission_counts`."""
     from canvass.functions.scalar import utc_hour_start
-    acc = Survey(spark, tables_dir).accepted
+    acc = survey_for(spark, tables_dir).accepted
     on_time = acc.where(_delay_micros() <= F.lit(allowance_hours * 3_600 * 1_000_000))
     return on_time.groupBy(utc_hour_start("submitted_at").alias("window_start"), "collector_id").agg(
         F.count(F.lit(1)).alias("submissions"))
@@ -119,7 +119,7 @@ def export_raw_csv(spark: SparkSession, tables_dir: str, out_dir: str | None = N
     """
     from canvass.plans.survey import new_output_dir
     from canvass.sources.csv_io import read_csv, write_csv
-    survey = Survey(spark, tables_dir).survey
+    survey = survey_for(spark, tables_dir).survey
     target = out_dir or new_output_dir(spark, "survey-csv")
     write_csv(survey, target)
     return read_csv(spark, target, survey.schema)
@@ -127,7 +127,7 @@ def export_raw_csv(spark: SparkSession, tables_dir: str, out_dir: str | None = N
 
 def raw_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows, columns and missing cells of the survey before cleaning."""
-    return profiling.null_total(Survey(spark, tables_dir).survey)
+    return profiling.null_total(survey_for(spark, tables_dir).survey)
 
 
 def raw_view(spark: SparkSession, tables_dir: str, selection: Selection = None) -> DataFrame:
@@ -136,53 +136,64 @@ def raw_view(spark: SparkSession, tables_dir: str, selection: Selection = None)
     cols = [RESPONDENT, PERSONA, "q1_age_group", CITY_TIER, INCOME, "q5_fitness_goal",
             "q7_activity_level", "q11_diet_preference", "q20_willingness_to_pay", INTENT]
     sel = DEFAULT_SELECTION if selection is None else selection
-    return filter_segments(Survey(spark, tables_dir).survey, sel).select(*cols)
+    return filter_segments(survey_for(spark, tables_dir).survey, sel).select(*cols)
 
 
 def raw_missing_top15(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 15 columns with most nulls before cleaning (count, % of rows, rank)."""
-    return profiling.null_profile(Survey(spark, tables_dir).survey, top=15, dp=2)
+    return profiling.null_profile(survey_for(spark, tables_dir).survey, top=15, dp=2)
 
 
 def raw_column_types(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Columns per stored Spark type of the survey table, with their share."""
-    return profiling.dtype_profile(Survey(spark, tables_dir).survey)
+    return profiling.dtype_profile(survey_for(spark, tables_dir).survey)
 
 
 def off_scale_answers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored answers of scaled questions that match none of the codebook's levels."""
-    s = Survey(spark, tables_dir)
+    s = survey_for(spark, tables_dir)
     return profiling.off_scale_values(s.survey, s.scales.levels)
 
 
 # ---------------------------------------------------------------- cleaning tab
 
+def export_clean_csv(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Export the whole clean survey (source columns plus derived scores and flags)
+    as CSV part files and read the export back."""
+    from canvass.plans.survey import new_output_dir
+    from canvass.sources.csv_io import read_csv, write_csv
+    clean = survey_for(spark, tables_dir).clean
+    target = out_dir or new_output_dir(spark, "clean-csv")
+    write_csv(clean, target)
+    return read_csv(spark, target, clean.schema)
+
+
 def filter_options(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every persona and city tier value in the clean survey, missing included."""
-    return profiling.distinct_values(Survey(spark, tables_dir).clean, [PERSONA, CITY_TIER])
+    return profiling.distinct_values(survey_for(spark, tables_dir).clean, [PERSONA, CITY_TIER])
 
 
 def respondent_counts(spark: SparkSession, tables_dir: str, selection: Selection = None) -> DataFrame:
     """Clean-survey rows, segment rows and the clean survey's column count."""
     sel = DEFAULT_SELECTION if selection is None else selection
-    return profiling.row_counts(Survey(spark, tables_dir).clean, sel)
+    return profiling.row_counts(survey_for(spark, tables_dir).clean, sel)
 
 
 def missing_before_after(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Nulls per column before and after cleaning (columns with gaps only)."""
-    s = Survey(spark, tables_dir)
+    s = survey_for(spark, tables_dir)
     return profiling.null_before_after(s.survey, s.clean)
 
 
 def noise_by_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Audit of the activity-inconsistency flag per self-reported activity level."""
-    clean = Survey(spark, tables_dir).clean
+    clean = survey_for(spark, tables_dir).clean
     return profiling.flag_breakdown(clean, "q7_activity_level", "is_noise_row", NOISE_LABELS)
 
 
 def outliers_by_wtp(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Audit of the aspirational-outlier flag per willingness-to-pay band."""
-    clean = Survey(spark, tables_dir).clean
+    clean = survey_for(spark, tables_dir).clean
     return profiling.flag_breakdown(clean, "q20_willingness_to_pay", "is_wtp_outlier", OUTLIER_LABELS)
 
 
@@ -476,7 +487,7 @@ def intent_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     id is not a multiple of 5 and scored on those that are.
     """
     from canvass.operators.models import fit_classifier, holdout_split, score
-    clean = Survey(spark, tables_dir).clean.where(F.col("intent_score").isNotNull())
+    clean = survey_for(spark, tables_dir).clean.where(F.col("intent_score").isNotNull())
     train, test = holdout_split(clean, RESPONDENT)
     numeric = ["income_score", "q12_self_efficacy_score", "tech_score"]
     model = fit_classifier(train, "intent_score", numeric, ["q18_biggest_barrier"])
@@ -492,7 +503,7 @@ def wtp_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
     trade-off (one-hot), fitted on respondents whose id is not a multiple of 5.
     """
     from canvass.operators.models import fit_regressor, holdout_split, score
-    clean = Survey(spark, tables_dir).clean.where(F.col("wtp_score").between(1, 5))
+    clean = survey_for(spark, tables_dir).clean.where(F.col("wtp_score").between(1, 5))
     train, test = holdout_split(clean, RESPONDENT)
     numeric = ["income_score", "spend_score", "q12_self_efficacy_score"]
     model = fit_regressor(train, "wtp_score", numeric, ["q24_forced_tradeoff"])
@@ -567,7 +578,7 @@ def collector_quality_scorecard(spark: SparkSession, tables_dir: str) -> DataFra
     survey is aggregated per collector first; only that summary meets the
     collectors table.
     """
-    s = Survey(spark, tables_dir)
+    s = survey_for(spark, tables_dir)
     df = flag_rule(s.survey, "is_noise_row", "q7_activity_level", NOISE_ACTIVITY_LEVELS,
                    "q2_activity_last_4weeks", NOISE_FOUR_WEEK_BANDS)
     df = flag_rule(df, "is_wtp_outlier", "q20_willingness_to_pay", [OUTLIER_WTP_LEVEL],
@@ -589,7 +600,7 @@ def collector_quality_scorecard(spark: SparkSession, tables_dir: str) -> DataFra
 
 def daily_submissions_by_collector(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accepted submissions per UTC submission day and collector."""
-    acc = Survey(spark, tables_dir).accepted
+    acc = survey_for(spark, tables_dir).accepted
     return acc.groupBy(utc_date("submitted_at").alias("day"), "collector_id").agg(
         F.count(F.lit(1)).alias("submissions"),
         F.countDistinct(RESPONDENT).alias("respondents"),
@@ -607,7 +618,7 @@ def monthly_intent_trend(spark: SparkSession, tables_dir: str, selection: Select
 
 def duplicate_submission_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Respondents with several accepted submissions, and the one the survey keeps."""
-    acc = Survey(spark, tables_dir).accepted
+    acc = survey_for(spark, tables_dir).accepted
     latest = F.max(F.struct("submitted_at", "received_at", "response_id"))
     per = acc.groupBy(RESPONDENT).agg(
         F.count(F.lit(1)).alias("submissions"),
@@ -630,7 +641,7 @@ LATE_BANDS = [
 
 def late_arrival_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accepted rows per delay band between client submission and server receipt."""
-    acc = Survey(spark, tables_dir).accepted
+    acc = survey_for(spark, tables_dir).accepted
     d = _delay_micros()
     band = None
     for name, lo, hi in LATE_BANDS:
@@ -646,13 +657,13 @@ def late_arrival_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_distinct_respondents_by_collector(spark: SparkSession, tables_dir: str) -> DataFrame:
     """HyperLogLog estimate of distinct respondents per collector (1% standard error)."""
-    acc = Survey(spark, tables_dir).accepted
+    acc = survey_for(spark, tables_dir).accepted
     return stats.approx_distinct(acc, "collector_id", RESPONDENT, "approx_respondents", rsd=0.01)
 
 
 def approx_lag_quantiles_by_collector(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sketch-based p50, p90 and p99 of arrival delay (seconds) per collector."""
-    acc = Survey(spark, tables_dir).accepted
+    acc = survey_for(spark, tables_dir).accepted
     delay = _delay_micros() / F.lit(1_000_000.0)
     out = stats.approx_quantiles(acc, "collector_id", delay, [0.5, 0.9, 0.99], ["p50", "p90", "p99"])
     return out.drop("n")

@@ -9,7 +9,8 @@ from __future__ import annotations
 
 import os
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -112,3 +113,25 @@ class Survey:
         self._cache["survey"] = survey
         self._cache["clean"] = materialize(clean_survey(survey, self.scales))
         return self
+
+
+# Surveys pinned for the duration of a multi-report run, by (session, folder).
+_PINNED: dict[tuple[int, str], Survey] = {}
+
+
+@contextmanager
+def pinned_survey(spark: SparkSession, tables_dir: str) -> Iterator[Survey]:
+    """Within the block, every report on ``tables_dir`` reuses one materialised
+    survey and clean survey instead of re-deriving them from the responses."""
+    key = (id(spark), tables_dir)
+    survey = Survey(spark, tables_dir).pin()
+    _PINNED[key] = survey
+    try:
+        yield survey
+    finally:
+        _PINNED.pop(key, None)
+
+
+def survey_for(spark: SparkSession, tables_dir: str) -> Survey:
+    """The pinned survey of ``tables_dir`` if a run pinned one, else a fresh lazy one."""
+    return _PINNED.get((id(spark), tables_dir)) or Survey(spark, tables_dir)

@@ -525,6 +525,25 @@ def persona_clustering(spark: SparkSession, tables_dir: str, selection: Selectio
     return out.select(RESPONDENT, PERSONA, F.col("cluster").cast("int"))
 
 
+def density_segments(spark: SparkSession, tables_dir: str, selection: Selection = None,
+                     min_points: int | None = None, eps: float | None = None,
+                     min_share: float = 0.0025) -> DataFrame:
+    """DBSCAN segments of segment respondents on the persona-clustering features.
+
+    A respondent is a core point when at least ``max(min_points, 0.25% of the
+    rows)`` respondents lie within ``eps``; ``min_points`` defaults to twice the
+    number of features and ``eps`` to the longest one-answer step after
+    standardising.  Noise respondents have a null cluster.
+    """
+    from canvass.operators.density import dbscan
+    _, seg = _seg(spark, tables_dir, selection)
+    rows = seg.where(F.col("q10_motivation_score").isNotNull() & F.col("q12_self_efficacy_score").isNotNull())
+    mp = min_points if min_points is not None else 2 * len(CLUSTER_FEATURES)
+    out = dbscan(rows.select(RESPONDENT, PERSONA, *CLUSTER_FEATURES), RESPONDENT, CLUSTER_FEATURES, mp, eps,
+                 min_share=min_share)
+    return out.select(RESPONDENT, PERSONA, "cluster", "core")
+
+
 def habit_association_rules(spark: SparkSession, tables_dir: str, selection: Selection = None,
                             min_support: float = 0.05, min_confidence: float = 0.6) -> DataFrame:
     """Association rules among workout types, add-ons, workout time, diet and

@@ -46,7 +46,20 @@ def group_modes(df: DataFrame, col: str, by: str) -> DataFrame:
     return counts.groupBy(by).agg(best["v"].alias("_mode"))
 
 
-def impute_group_mode(df: DataFrame, col: str, by: str, fallback: str) -> DataFrame:
+def collect_modes(df: DataFrame, col: str, by: str, max_groups: int = MAX_LITERAL_GROUPS) -> dict | None:
+    """Per-group modes as a dict when there are at most ``max_groups`` groups, else None."""
+    rows = group_modes(df, col, by).limit(max_groups + 1).collect()
+    if len(rows) > max_groups:
+        return None
+    return {r[by]: r["_mode"] for r in rows}
+
+
+def income_modes(survey: DataFrame) -> dict | None:
+    """Most frequent income per city tier of the survey, for :func:`clean_survey`."""
+    return collect_modes(survey, INCOME, CITY_TIER)
+
+
+def impute_group_mode(df: DataFrame, col: str, by: str, fallback: str, modes: dict | None = None) -> DataFrame:
     """Fill a missing ``col`` with its mode within the row's ``by`` group.
 
     A row whose group has no answered value, or whose group is null, gets
@@ -54,14 +67,15 @@ def impute_group_mode(df: DataFrame, col: str, by: str, fallback: str) -> DataFr
     row per distinct group value; when that is small (checked) it is inlined
     as a literal map, so the large side is neither shuffled nor joined.
     Otherwise it is joined, and adaptive execution picks the join strategy
-    from the measured size.
+    from the measured size.  ``modes`` may pass in modes already computed
+    for ``df`` (see :func:`collect_modes`).
     """
-    modes = group_modes(df, col, by)
-    rows = modes.limit(MAX_LITERAL_GROUPS + 1).collect()
-    if len(rows) <= MAX_LITERAL_GROUPS:
-        mode_of = relabel(F.col(by), {r[by]: r["_mode"] for r in rows})
+    if modes is None:
+        modes = collect_modes(df, col, by)
+    if modes is not None:
+        mode_of = relabel(F.col(by), modes)
         return df.withColumn(col, F.coalesce(F.col(col), mode_of, F.lit(fallback)))
-    joined = df.join(modes, on=by, how="left")
+    joined = df.join(group_modes(df, col, by), on=by, how="left")
     filled = F.coalesce(F.col(col), F.col("_mode"), F.lit(fallback))
     return joined.withColumn(col, filled).select(*df.columns)
 
@@ -109,7 +123,7 @@ def count_flags(df: DataFrame, prefix: str, out: str, exclude: Sequence[str] = (
     return df.withColumn(out, total.cast("int"))
 
 
-def clean_survey(survey: DataFrame, scales: Scales) -> DataFrame:
+def clean_survey(survey: DataFrame, scales: Scales, modes: dict | None = None) -> DataFrame:
     """The cleaning pipeline, in the dashboard's order.
 
     1. missing income -> mode of the city tier (whole survey), else fallback;
@@ -118,7 +132,7 @@ def clean_survey(survey: DataFrame, scales: Scales) -> DataFrame:
     4. ``wtp_gap``; 5. ``is_noise_row``; 6. ``is_wtp_outlier``;
     7. ``intent_score``; 8. ``health_condition_count``.
     """
-    df = impute_group_mode(survey, INCOME, CITY_TIER, INCOME_FALLBACK)
+    df = impute_group_mode(survey, INCOME, CITY_TIER, INCOME_FALLBACK, modes)
     df = fill_flags(df, HEALTH_PREFIX, 0)
     df = encode_ordinal(df, SCORE_COLUMNS, scales)
     df = score_gap(df, "wtp_gap", "wtp_score", "spend_score")

@@ -1,7 +1,7 @@
 """Column layout of the survey tables.
 
 The survey platform delivers one wide row per submitted questionnaire.  These
-names and types are the storage contract of the ``responses`` table and of the
+names and types are the storage layout of the ``responses`` table and of the
 survey table derived from it; readers use them as an explicit schema instead
 of inferring one.
 """

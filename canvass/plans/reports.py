@@ -487,9 +487,12 @@ def intent_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     id is not a multiple of 5 and scored on those that are.
     """
     from canvass.operators.models import fit_classifier, holdout_split, score
+    from canvass.plans.survey import materialize
+    numeric = ["income_score", "q12_self_efficacy_score", "tech_score"]
     clean = survey_for(spark, tables_dir).clean.where(F.col("intent_score").isNotNull())
+    # Fitting reads its input several times; derive the features once.
+    clean = materialize(clean.select(RESPONDENT, "intent_score", *numeric, "q18_biggest_barrier"))
     train, test = holdout_split(clean, RESPONDENT)
-    numeric = ["income_score", "q12_self_efficacy_score", "tech_score"]
     model = fit_classifier(train, "intent_score", numeric, ["q18_biggest_barrier"])
     return score(model, test, numeric).select(
         RESPONDENT, F.col("intent_score").cast("int").alias("actual"),
@@ -503,9 +506,11 @@ def wtp_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
     trade-off (one-hot), fitted on respondents whose id is not a multiple of 5.
     """
     from canvass.operators.models import fit_regressor, holdout_split, score
+    from canvass.plans.survey import materialize
+    numeric = ["income_score", "spend_score", "q12_self_efficacy_score"]
     clean = survey_for(spark, tables_dir).clean.where(F.col("wtp_score").between(1, 5))
+    clean = materialize(clean.select(RESPONDENT, "wtp_score", *numeric, "q24_forced_tradeoff"))
     train, test = holdout_split(clean, RESPONDENT)
-    numeric = ["income_score", "spend_score", "q12_self_efficacy_score"]
     model = fit_regressor(train, "wtp_score", numeric, ["q24_forced_tradeoff"])
     return score(model, test, numeric).select(
         RESPONDENT, F.col("wtp_score").cast("int").alias("actual"), F.col("prediction").alias("predicted"))
@@ -519,9 +524,11 @@ def persona_clustering(spark: SparkSession, tables_dir: str, selection: Selectio
     """Six k-means clusters of segment respondents on standardised behaviour and
     attitude scores, next to their assigned persona."""
     from canvass.operators.models import kmeans_assign
+    from canvass.plans.survey import materialize
     _, seg = _seg(spark, tables_dir, selection)
     rows = seg.where(F.col("q10_motivation_score").isNotNull() & F.col("q12_self_efficacy_score").isNotNull())
-    out = kmeans_assign(rows.select(RESPONDENT, PERSONA, *CLUSTER_FEATURES), CLUSTER_FEATURES, k)
+    rows = materialize(rows.select(RESPONDENT, PERSONA, *CLUSTER_FEATURES))
+    out = kmeans_assign(rows, CLUSTER_FEATURES, k)
     return out.select(RESPONDENT, PERSONA, F.col("cluster").cast("int"))
 
 
@@ -536,8 +543,10 @@ def density_segments(spark: SparkSession, tables_dir: str, selection: Selection
     standardising.  Noise respondents have a null cluster.
     """
     from canvass.operators.density import dbscan
+    from canvass.plans.survey import materialize
     _, seg = _seg(spark, tables_dir, selection)
     rows = seg.where(F.col("q10_motivation_score").isNotNull() & F.col("q12_self_efficacy_score").isNotNull())
+    rows = materialize(rows.select(RESPONDENT, PERSONA, *CLUSTER_FEATURES))
     mp = min_points if min_points is not None else 2 * len(CLUSTER_FEATURES)
     out = dbscan(rows.select(RESPONDENT, PERSONA, *CLUSTER_FEATURES), RESPONDENT, CLUSTER_FEATURES, mp, eps,
                  min_share=min_share)
@@ -550,9 +559,11 @@ def habit_association_rules(spark: SparkSession, tables_dir: str, selection: Sel
     junk-food habits; each segment respondent is one basket."""
     from canvass.operators.mining import association_rules, basket
     _, seg = _seg(spark, tables_dir, selection)
+    from canvass.plans.survey import materialize
     items = basket(seg, [WORKOUT_PREFIX, ADDON_PREFIX],
                    ["q9_workout_time", "q11_diet_preference", "q13_junk_food_frequency"])
-    return association_rules(seg.select(items.alias("items")), "items", min_support, min_confidence)
+    baskets = materialize(seg.select(items.alias("items")))
+    return association_rules(baskets, "items", min_support, min_confidence)
 
 
 # ---------------------------------------------------------------- uploads

@@ -61,6 +61,12 @@ def sort_by_levels(df: DataFrame, col: str, levels: Sequence[str], *then: str) -
     return df.orderBy(pos.asc_nulls_last(), F.col(col), *then)
 
 
+def sort_by_measure(df: DataFrame, measure: str, key: str, ascending: bool = False) -> DataFrame:
+    """Order a summary by a number, ties by ``key`` ascending."""
+    m = F.col(measure).asc() if ascending else F.col(measure).desc()
+    return df.orderBy(m, F.col(key).asc())
+
+
 def rank_by(df: DataFrame, out: str, measure: str, key: str, ascending: bool) -> DataFrame:
     """1-based rank by ``measure`` (ties by ``key`` ascending) on a small summary."""
     m = F.col(measure).asc() if ascending else F.col(measure).desc()

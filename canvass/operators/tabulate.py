@@ -138,3 +138,43 @@ def pairwise_cooccurrence(df: DataFrame, prefix: str) -> DataFrame:
         structs.append(F.struct(F.lit(a).alias("option_a"), F.lit(b).alias("option_b"),
                                 both.alias("both"), support.alias("support"), lift.alias("lift")))
     return totals.select(F.inline(F.array(*structs)))
+
+
+# ---------------------------------------------------------------- group profiles
+
+def group_rate_expr(condition, out: str):
+    """% of a group's rows meeting ``condition``; a null condition counts as false."""
+    return (F.count_if(condition).cast("double") / F.count(F.lit(1)).cast("double") * F.lit(100.0)).alias(out)
+
+
+def group_mean_exprs(cols: Sequence[str], prefix: str = "mean_") -> list:
+    """Means of ``cols`` per group, nulls skipped."""
+    return [F.avg(c).alias(f"{prefix}{c}") for c in cols]
+
+
+def group_mode_exprs(cols: Sequence[str], prefix: str = "mode_") -> list:
+    """Most frequent non-null value of each column per group; ties to the smallest value."""
+    return [F.mode(c, deterministic=True).alias(f"{prefix}{c}") for c in cols]
+
+
+def group_rate(df: DataFrame, by: str, condition, out: str = "rate") -> DataFrame:
+    return df.groupBy(by).agg(group_rate_expr(condition, out))
+
+
+def group_means(df: DataFrame, by: str, cols: Sequence[str]) -> DataFrame:
+    return df.groupBy(by).agg(*group_mean_exprs(cols))
+
+
+def group_mode(df: DataFrame, by: str, cols: Sequence[str]) -> DataFrame:
+    return df.groupBy(by).agg(*group_mode_exprs(cols))
+
+
+def segment_summary(df: DataFrame, by: str, rate_condition, means: Sequence[str], modes: Sequence[str],
+                    rate_name: str = "rate") -> DataFrame:
+    """One row per non-null group: n, a rate, means and modes, from a single aggregation."""
+    return df.where(F.col(by).isNotNull()).groupBy(by).agg(
+        F.count(F.lit(1)).alias("n"),
+        group_rate_expr(rate_condition, rate_name),
+        *group_mean_exprs(means),
+        *group_mode_exprs(modes),
+    )

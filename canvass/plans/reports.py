@@ -449,31 +449,25 @@ def persona_summary(spark: SparkSession, tables_dir: str, selection: Selection =
     All segment measures come from one aggregation; the order comes from a
     second, tiny aggregation over the whole clean survey.
     """
+    from canvass.operators.selection import first_seen_order
     s, seg = _seg(spark, tables_dir, selection)
-    summary = seg.where(F.col(PERSONA).isNotNull()).groupBy(PERSONA).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.count_if(F.col(INTENT) == "Interested").alias("_interested"),
-        F.avg("wtp_score").alias("_wtp"),
-        F.avg("q12_self_efficacy_score").alias("_eff"),
-        F.avg("q10_motivation_score").alias("_mot"),
-        F.mode("q18_biggest_barrier", deterministic=True).alias("top_barrier"),
-        F.mode("q5_fitness_goal", deterministic=True).alias("top_goal"),
-    )
-    first_seen = s.clean.where(F.col(PERSONA).isNotNull()).groupBy(PERSONA).agg(
-        F.min(RESPONDENT).alias("_first"))
+    means = ["wtp_score", "q12_self_efficacy_score", "q10_motivation_score"]
+    modes = ["q18_biggest_barrier", "q5_fitness_goal"]
+    summary = tabulate.segment_summary(seg, PERSONA, F.col(INTENT) == "Interested", means, modes,
+                                       rate_name="_share")
+    first_seen = first_seen_order(s.clean, PERSONA, RESPONDENT, out="_first")
     joined = summary.join(first_seen, PERSONA)
     position = F.row_number().over(Window.orderBy(F.col("_first"), F.col(PERSONA))).cast("int")
-    share = F.col("_interested").cast("double") / F.col("n").cast("double") * F.lit(100.0)
     return joined.select(
         PERSONA,
         position.alias("position"),
         "n",
-        format_value(share, 1, "%").alias("pct_interested"),
-        format_value(F.col("_wtp"), 2).alias("avg_wtp"),
-        format_value(F.col("_eff"), 2).alias("avg_self_efficacy"),
-        format_value(F.col("_mot"), 2).alias("avg_motivation"),
-        "top_barrier",
-        "top_goal",
+        format_value(F.col("_share"), 1, "%").alias("pct_interested"),
+        format_value(F.col("mean_wtp_score"), 2).alias("avg_wtp"),
+        format_value(F.col("mean_q12_self_efficacy_score"), 2).alias("avg_self_efficacy"),
+        format_value(F.col("mean_q10_motivation_score"), 2).alias("avg_motivation"),
+        F.col("mode_q18_biggest_barrier").alias("top_barrier"),
+        F.col("mode_q5_fitness_goal").alias("top_goal"),
     ).orderBy("position")
 
 

@@ -74,8 +74,14 @@ def accepted_rows(raw: DataFrame) -> DataFrame:
 
 
 def collapse_copies(df: DataFrame, key: str = "response_id") -> DataFrame:
-    """One row per ``key``; redelivered copies are equal in every column."""
-    return df.dropDuplicates([key])
+    """One row per ``key``; redelivered copies are equal in every column.
+
+    Planned as ``row_number() = 1`` per key, so copies are already dropped
+    inside each map task (partial group limit) and the rows are never
+    hash-aggregated on all their text columns.
+    """
+    order = [c for c in ("received_at", "submitted_at") if c in df.columns]
+    return latest_per_key(df, key, order or [key])
 
 
 def ingest_responses(raw: DataFrame) -> DataFrame:

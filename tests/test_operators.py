@@ -184,3 +184,15 @@ def test_clean_keeps_rows_and_fills_gaps(spark, data_root):
                        if c == "q4_monthly_income" or c.startswith("q16_health_")]).first()
     assert all(v == 0 for v in gaps)
     assert math.isclose(clean.agg(F.min("health_condition_count")).first()[0], 0)
+
+
+def test_incremental_merge_equals_full_merge(spark, data_root):
+    from canvass.operators.ingest import accepted_rows, latest_response_per_respondent, merge_latest_incremental
+    acc = accepted_rows(read_responses(spark, f"{data_root}/odd"))
+    a, b = acc.randomSplit([0.7, 0.3], seed=11)
+    full = latest_response_per_respondent(acc)
+    for bound in (1_000_000, 0):
+        inc = merge_latest_incremental(latest_response_per_respondent(a), b, max_broadcast_rows=bound)
+        key = ["respondent_id", "response_id"]
+        assert sorted(tuple(r) for r in inc.select(*key).collect()) == \
+            sorted(tuple(r) for r in full.select(*key).collect())

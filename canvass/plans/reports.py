@@ -26,7 +26,7 @@ from canvass.codebook import (
 from canvass.functions.scalar import first_word, format_value, percent, utc_date, utc_month
 from canvass.operators import profiling, stats, tabulate
 from canvass.operators.clean import flag_rule
-from canvass.operators.selection import rank_by, sample_rows
+from canvass.operators.selection import sample_rows
 from canvass.plans.survey import DEFAULT_SELECTION, Survey, survey_for
 from canvass.schema import (
     ADDON_PREFIX,

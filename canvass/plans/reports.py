@@ -594,32 +594,62 @@ def _delay_micros():
 _DAY_MICROS = 86_400 * 1_000_000
 
 
-def collector_quality_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per collector: respondents and rates of noise, outliers, missing income, interest.
+def _collector_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per collector_id of the survey: respondents and counts behind the quality rates.
 
     The quality flags depend only on raw answers, so they are evaluated on the
-    survey before imputation, where the income gaps are still visible.  The
-    survey is aggregated per collector first; only that summary meets the
-    collectors table.
+    survey before imputation, where the income gaps are still visible.
     """
     s = survey_for(spark, tables_dir)
     df = flag_rule(s.survey, "is_noise_row", "q7_activity_level", NOISE_ACTIVITY_LEVELS,
                    "q2_activity_last_4weeks", NOISE_FOUR_WEEK_BANDS)
     df = flag_rule(df, "is_wtp_outlier", "q20_willingness_to_pay", [OUTLIER_WTP_LEVEL],
                    "q19_current_fitness_spend", OUTLIER_SPEND_BANDS)
-    per = df.groupBy("collector_id").agg(
+    return df.groupBy("collector_id").agg(
         F.count(F.lit(1)).alias("respondents"),
-        (F.avg("is_noise_row") * F.lit(100.0)).alias("noise_pct"),
-        (F.avg("is_wtp_outlier") * F.lit(100.0)).alias("outlier_pct"),
+        F.sum("is_noise_row").alias("_noise"),
+        F.sum("is_wtp_outlier").alias("_outlier"),
         F.count_if(F.col(INCOME).isNull()).alias("_no_income"),
         F.count_if(F.col(INTENT) == "Interested").alias("_interested"),
     )
-    channels = s.collectors.select("collector_id", "channel")
+
+
+def _rates(n: str) -> list:
+    return [
+        percent(F.col("_noise"), F.col(n)).alias("noise_pct"),
+        percent(F.col("_outlier"), F.col(n)).alias("outlier_pct"),
+        percent(F.col("_no_income"), F.col(n)).alias("income_missing_pct"),
+        percent(F.col("_interested"), F.col(n)).alias("interested_pct"),
+    ]
+
+
+def collector_quality_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per collector: respondents and rates of noise, outliers, missing income, interest.
+
+    The survey is aggregated per collector first; only that summary meets the
+    collectors table.
+    """
+    per = _collector_counts(spark, tables_dir)
+    channels = survey_for(spark, tables_dir).collectors.select("collector_id", "channel")
     return per.join(channels, "collector_id", "left").select(
-        "collector_id", "channel", "respondents", "noise_pct", "outlier_pct",
-        percent(F.col("_no_income"), F.col("respondents")).alias("income_missing_pct"),
-        percent(F.col("_interested"), F.col("respondents")).alias("interested_pct"),
+        "collector_id", "channel", "respondents", *_rates("respondents"))
+
+
+def collector_channel_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per collection channel: collectors used, respondents and the quality rates.
+
+    Respondents with no collector, or with a collector missing from the
+    collectors table, form the null channel.  Built from the per-collector
+    counts, so the survey is aggregated once and the rates are exact.
+    """
+    per = _collector_counts(spark, tables_dir)
+    channels = survey_for(spark, tables_dir).collectors.select("collector_id", "channel")
+    by_channel = per.join(channels, "collector_id", "left").groupBy("channel").agg(
+        F.count("collector_id").alias("collectors"),
+        F.sum("respondents").alias("respondents"),
+        *[F.sum(c).alias(c) for c in ["_noise", "_outlier", "_no_income", "_interested"]],
     )
+    return by_channel.select("channel", "collectors", "respondents", *_rates("respondents"))
 
 
 def daily_submissions_by_collector(spark: SparkSession, tables_dir: str) -> DataFrame:

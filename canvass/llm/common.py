@@ -50,7 +50,15 @@ def tokenizer_path(name: str = "byte_bpe_50k.json") -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def small_side(df: DataFrame, most: int = 1_000_000) -> DataFrame:
+    """A stored table of few narrow columns, to be broadcast in a join if it has at most `most` rows.
+
+    Above that the other side is shuffled to it by key.
+    """
+    return F.broadcast(df) if df.limit(most + 1).count() <= most else df
+
+
 def without_rows(docs: DataFrame, dropped: DataFrame, key: str = "doc_id") -> DataFrame:
     """Rows of `docs` whose key is not in `dropped`; rows with a null key stay."""
-    gone = dropped.select(F.col(key).alias("_gone")).where(F.col("_gone").isNotNull()).distinct()
-    return docs.join(gone.hint("shuffle_hash"), docs[key] == gone["_gone"], "left_anti")
+    gone = stored(dropped.select(F.col(key).alias("_gone")).where(F.col("_gone").isNotNull()).distinct())
+    return docs.join(small_side(gone), docs[key] == F.col("_gone"), "left_anti")

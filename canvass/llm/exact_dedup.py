@@ -12,17 +12,20 @@ import math
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from canvass.llm.common import stored, whole_text
+from canvass.llm.common import small_side, stored, whole_text
 
 #: Runs of ASCII white space that differ from a single space.
 UNEVEN_SPACE = r"[\x09-\x0D][\x20\x09-\x0D]*|\x20[\x20\x09-\x0D]+"
 #: Bits beyond log2(rows): a unique text is suspected by chance about once in 2**SPARE_BITS.
 SPARE_BITS = 10
 FINGERPRINT_BITS = 60
+#: Size of the bitmap that tells every task which texts are suspected: 8 MB, whatever the corpus.
+FILTER_BITS = 26
 
 
 def normalised(column: str = "text") -> Column:
@@ -110,6 +113,29 @@ def _suspects(rows: DataFrame, count: int, owner_rows: int) -> DataFrame:
     )
 
 
+def _may_be_suspect(suspects: DataFrame) -> Column:
+    """True for each text (by its hash `sha`) among the suspects, and for few others.
+
+    The hashes set bits in a bitmap of fixed size. The more distinct texts are
+    suspected, the more others pass as well; none that is suspected is missed.
+    """
+    place = F.conv(F.substring("sha", 17, 15), 16, 10).cast("long") % (1 << FILTER_BITS)
+    words = (
+        suspects.select(place.alias("place")).groupBy(F.shiftright("place", 6).alias("word"))
+        .agg(F.bit_or(F.expr("shiftleft(1L, cast(place % 64 as int))")).alias("bits")).toPandas()
+    )
+    bitmap = np.zeros(1 << (FILTER_BITS - 6), np.int64)
+    bitmap[words["word"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64)
+    sent = suspects.sparkSession.sparkContext.broadcast(bitmap)
+
+    @F.pandas_udf("boolean")
+    def marked(places: pd.Series) -> pd.Series:
+        at = places.to_numpy()
+        return pd.Series((sent.value[at >> 6] >> (at & 63) & 1).astype(bool))
+
+    return marked(place)
+
+
 def find_copies(docs: DataFrame, owner_rows: int = 1 << 20) -> DataFrame:
     """One row per document: doc_id, keep_id, group_size, kept, text_sha256.
 
@@ -127,14 +153,14 @@ def find_copies(docs: DataFrame, owner_rows: int = 1 << 20) -> DataFrame:
     suspects = stored(_suspects(rows, rows.count(), owner_rows))
     texts = docs.select(normalised().alias("text")).withColumn("sha", F.sha2("text", 256))
     equal = (
-        texts.join(suspects.select("sha").distinct().hint("shuffle_hash"), "sha", "left_semi")
-        .groupBy("text").agg(F.count(F.lit(1)).alias("group_size"))
-        .where("group_size > 1").select(F.sha2("text", 256).alias("sha"), "group_size")
+        texts.where(_may_be_suspect(suspects))
+        .groupBy("sha", "text").agg(F.count(F.lit(1)).alias("group_size"))
+        .where("group_size > 1").select("sha", "group_size")
     )
     first = suspects.groupBy("sha").agg(
         F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")).alias("first")
     )
-    groups = first.join(equal, "sha")
+    groups = small_side(stored(first.join(equal, "sha")), 200_000)
     return rows.join(groups, "sha", "left").select(
         "doc_id",
         F.when(F.col("first").isNull(), F.col("doc_id")).otherwise(F.col("first.doc_id")).alias("keep_id"),
@@ -151,9 +177,8 @@ def drop_copies(docs: DataFrame) -> DataFrame:
         F.count_if("kept").alias("stay"), F.count_if(~F.col("kept")).alias("go")
     ).where("go > 0")
     by_id = stored(by_id)
-    gone = by_id.where("stay = 0").select(F.col("doc_id").alias("gone_id"))
-    match = docs["doc_id"].eqNullSafe(gone["gone_id"])
-    rest = docs.join(gone.hint("shuffle_hash"), match, "left_anti")
+    gone = stored(by_id.where("stay = 0").select(F.col("doc_id").alias("gone_id")))
+    rest = docs.join(small_side(gone), docs["doc_id"].eqNullSafe(F.col("gone_id")), "left_anti")
     partly = by_id.where("stay > 0").select(F.col("doc_id").alias("partly_id"))
     if partly.isEmpty():
         return rest

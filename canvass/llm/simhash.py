@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from canvass.llm.common import stored, whole_text, without_rows
+from canvass.llm.common import small_side, stored, whole_text, without_rows
 from canvass.llm.components import connected_components
 
 #: The bits of every byte value, least significant first.
@@ -243,8 +243,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, distance: int = 3) -> DataF
     placed = rows.join(roots, F.col("print") == F.col("node"), "left").select(
         "doc_id", "print", F.coalesce("root", "print").alias("root")
     )
-    first = placed.groupBy(F.col("root").alias("group")).agg(F.min("doc_id").alias("component_id"))
-    return placed.join(first, F.col("root") == F.col("group")).select(
+    first = stored(placed.groupBy(F.col("root").alias("group")).agg(F.min("doc_id").alias("component_id")))
+    return placed.join(small_side(first), F.col("root") == F.col("group")).select(
         "doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id"
     )
 

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from canvass.llm import exact_dedup, mixing, packing, quality, simhash
-from canvass.llm.common import tokenizer_path
+from canvass.llm import exact_dedup, knn, language, mixing, packing, quality, secrets, simhash, token_records
+from canvass.llm.common import fresh_folder, tokenizer_path
 
 KEEP_SCORE = 0.3
 HOLD_OUT = 5
@@ -54,3 +54,31 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents packed into sequences of at most 1024 tokens."""
     return packing.pack_documents(read(spark, tables_dir, "documents"), tokenizer_path())
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 5 best matches among all embeddings for every fiftieth one."""
+    return knn.nearest(read(spark, tables_dir, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents as binary token records in a new folder, and what the files hold of each."""
+    folder = fresh_folder(spark, "token-records")
+    token_records.write_records(read(spark, tables_dir, "documents"), folder, tokenizer_path())
+    return token_records.read_index(spark, folder).select("doc_id", "start", "n_tokens", "ids_crc32", "file", "offset", "bytes")
+
+
+def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each document holds secrets, with a digest of the spans that known patterns find."""
+    found = secrets.find_secrets(read(spark, tables_dir, "documents"))
+    known = F.filter("secrets", lambda s: s["kind"] != "random")
+    number = lambda kind: F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select(
+        "doc_id", *map(number, secrets.PATTERNS), F.sha2(secrets.listed(known), 256).alias("base_sha256"),
+        secrets.listed(F.col("secrets")).alias("spans"), number("random"),
+    )
+
+
+def page_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every web page."""
+    return language.identify(read(spark, tables_dir, "pages"), language.train(read(spark, tables_dir, "documents")))

@@ -8,18 +8,29 @@ ids remembered. The ids equal those of encoding the whole text at once.
 from __future__ import annotations
 
 import os
-import re
+from array import array
 from functools import lru_cache
 from itertools import chain
 
-import numpy as np
-
-MAX_PIECES = 400_000
+#: Pieces remembered before those not used since are forgotten.
+MAX_PIECES = 250_000
 MAX_PIECE_LENGTH = 48
 CUT = "\0"
-AWKWARD_SPACE = re.compile(r"\s\s|\s\Z|\0")
-TOGETHER = 100
-GROUP_CHARS = 2_000_000
+#: A text with one of these is encoded whole: white space next to white space, or any but spaces and line feeds.
+AWKWARD = ["  ", " \n", "\n ", "\n\n", CUT, *(c for c in map(chr, range(0x3001)) if c.isspace() and c not in " \n")]
+#: Marks that may follow a word; a run of them is a token sequence of its own.
+MARKS = "!\"#$%&'()*+,-./:;<=>?@[\\]^`{|}~"
+#: The character by which a byte-level vocabulary writes each byte: itself if printable, else the next from 256 on.
+PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
+BYTE_NAMES = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in PRINTABLE)}
+GROUP_CHARS = 1_000_000
+
+
+def _byte_names(word: str) -> str:
+    """A word as a byte-level vocabulary writes it."""
+    if word.isascii():
+        return word.replace(" ", chr(BYTE_NAMES[32]))
+    return word.encode().decode("latin-1").translate(BYTE_NAMES)
 
 
 class TextEncoder:
@@ -34,26 +45,32 @@ class TextEncoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
+        self.merges = Tokenizer(self.tokenizer.model)
         self.newline = self._encode(["\n"])[0]
         self.known = {"": b"", "\n": self.newline}
+        self.earlier: dict[str, bytes] = {}
 
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, dtype="<u4").tobytes() for e in found]
+    def _encode(self, texts: list[str], tokenizer=None) -> list[bytes]:
+        found = (tokenizer or self.tokenizer).encode_batch_fast(texts, add_special_tokens=False)
+        return [array("I", e.ids).tobytes() for e in found]
 
     def _learn(self, pieces: list[str]) -> None:
-        """Encode new pieces, many to a call with line feeds between them."""
-        mark = int(np.frombuffer(self.newline, "<u4")[0])
-        short = [p for p in pieces if "\n" not in p]
-        self.known.update(zip(rest := [p for p in pieces if "\n" in p], self._encode(rest)))
-        groups = [short[i : i + TOGETHER] for i in range(0, len(short), TOGETHER)]
-        for group, ids in zip(groups, self._encode(["\n".join(g) for g in groups])):
-            ids = np.frombuffer(ids, "<u4")
-            ends = np.append(np.flatnonzero(ids == mark), len(ids)) * 4
-            raw, start = ids.tobytes(), 0
-            for piece, end in zip(group, ends.tolist()):
-                self.known[piece] = raw[start:end]
-                start = end + 4
+        """Encode new pieces. A word goes straight to the merges, as it needs no further cutting; marks after it are added."""
+        words, marked, rest = set(), [], []
+        for piece in pieces:
+            word = piece.rstrip(MARKS)
+            if len(piece) <= MAX_PIECE_LENGTH and word.removeprefix(" ").isalpha():
+                words.add(word)
+                if word != piece:
+                    marked.append((piece, word, piece[len(word) :]))
+            else:
+                rest.append(piece)
+        words = list(words - self.known.keys())
+        self.known.update(zip(words, self._encode(list(map(_byte_names, words)), self.merges)))
+        rest += {m for _, _, m in marked} - self.known.keys()
+        self.known.update(zip(rest, self._encode(rest)))
+        for piece, word, mark in marked:
+            self.known[piece] = self.known[word] + self.known[mark]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as bytes, four to an id; a few texts at a time, to bound memory."""
@@ -69,26 +86,22 @@ class TextEncoder:
     def _encode_group(self, texts: list[str]) -> list[bytes]:
         cut: list[list[str] | None] = []
         for text in texts:
-            if AWKWARD_SPACE.search(text):
+            if text[-1:].isspace() or any(a in text for a in AWKWARD):
                 cut.append(None)
             else:
                 cut.append(text.replace(" ", "\0 ").replace("\n", "\0\n\0").split(CUT))
-        if len(self.known) > MAX_PIECES:
-            self.known = {"": b"", "\n": self.newline}
-        new = {p for p in chain.from_iterable(c for c in cut if c) if p not in self.known}
-        long = {p for p in new if len(p) > MAX_PIECE_LENGTH}
-        self._learn(list(new - long))
-        extra = dict(zip(long, self._encode(list(long)))) if long else {}
-        whole = iter(self._encode([t for t, c in zip(texts, cut) if c is None]))
         known = self.known
-        out = []
-        for pieces in cut:
-            if pieces is None:
-                out.append(next(whole))
-            elif extra:
-                out.append(b"".join([known[p] if p in known else extra[p] for p in pieces]))
-            else:
-                out.append(b"".join([known[p] for p in pieces]))
+        new = set(chain.from_iterable(c for c in cut if c)) - known.keys()
+        again = new & self.earlier.keys()
+        known.update((p, self.earlier[p]) for p in again)
+        self._learn(list(new - again))
+        whole = iter(self._encode([t for t, c in zip(texts, cut) if c is None]))
+        out = [next(whole) if c is None else b"".join(map(known.__getitem__, c)) for c in cut]
+        for piece in new:
+            if len(piece) > MAX_PIECE_LENGTH:
+                del known[piece]
+        if len(known) > MAX_PIECES:
+            self.earlier, self.known = known, {"": b"", "\n": self.newline}
         return out
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from canvass.llm import exact_dedup, knn, language, mixing, packing, quality, secrets, simhash, token_records
+from canvass.llm import exact_dedup, knn, language, mixing, packing, quality, repeats, secrets, simhash, token_records
 from canvass.llm.common import fresh_folder, tokenizer_path
 
 KEEP_SCORE = 0.3
@@ -82,3 +82,8 @@ def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
 def page_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The language of every web page."""
     return language.identify(read(spark, tables_dir, "pages"), language.train(read(spark, tables_dir, "documents")))
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of each document without the 400-byte strings that occur more than once."""
+    return repeats.remove_repeats(read(spark, tables_dir, "documents"))

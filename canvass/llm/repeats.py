@@ -2,9 +2,10 @@
 
 A string of 400 bytes holds 201 strings of 200 bytes. The one with the smallest
 hash is its anchor, so equal strings have equal anchors at the same place.
-Neighbouring strings with one anchor form a block. Only blocks whose anchor
-occurs again are looked at: if all blocks of an anchor are equal, they are
-repeated as a whole; otherwise their strings are counted one by one.
+Strings with one anchor form a cell, which is cut into smaller cells by their
+distance from it. All strings of a cell share a common core. A cell whose core
+occurs nowhere else holds no repeated string; if all cells with one core are
+equal, they are repeated as a whole; only the others are cut further.
 """
 
 from __future__ import annotations
@@ -18,9 +19,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from canvass.llm.common import fresh_folder, stored, whole_text
+from canvass.llm.common import stored, whole_text
 
-#: Size of the bitmap that names the anchors to look at: 16 MB, whatever the corpus.
+#: Strings in a cell of the middle size.
+CELL_WIDTH = 16
+#: Size of the bitmap that names the cores to look at: 16 MB, whatever the corpus.
 FILTER_BITS = 27
 MULTIPLIER = 0x9E3779B97F4A7C15
 BYTE_VALUES = np.random.default_rng(11).integers(1, 2**63, 256, dtype=np.uint64)
@@ -35,12 +38,13 @@ def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     return tuple(np.multiply.accumulate(s) for s in steps)
 
 
-def _sliding(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
-    """`pick` (minimum or maximum) over each run of `width` neighbours."""
-    n, size = len(values) - width + 1, 1
+def _first_least(values: np.ndarray, width: int) -> np.ndarray:
+    """Place of the first smallest value in each run of `width` neighbours."""
+    n, size, at = len(values) - width + 1, 1, np.arange(len(values))
+    less = lambda a, b: np.where(values[b] < values[a], b, a)
     while size * 2 <= width:
-        values, size = pick(values[:-size], values[size:]), size * 2
-    return pick(values[:n], values[width - size : width - size + n])
+        at, size = less(at[:-size], at[size:]), size * 2
+    return less(at[:n], at[width - size : width - size + n])
 
 
 class Hashes:
@@ -53,7 +57,7 @@ class Hashes:
         values = BYTE_VALUES[np.frombuffer(data, np.uint8)] * self.powers[:n]
         self.sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(values, dtype=np.uint64)])
         self.short = self.of(np.arange(n - self.half + 1), self.half)
-        self.anchor = _sliding(self.short, length - self.half + 1, np.minimum)
+        self.place = _first_least(self.short, length - self.half + 1)
 
     def of(self, start: np.ndarray, size: np.ndarray | int) -> np.ndarray:
         """Hash of the `size` bytes from each `start`."""
@@ -61,16 +65,20 @@ class Hashes:
         h = (h ^ h >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
         return h ^ h >> np.uint64(29)
 
-    def anchors(self) -> np.ndarray:
-        """The anchors, once for each place where they stand."""
-        width = self.length - self.half + 1
-        around = np.pad(self.anchor, width - 1)
-        return self.short[_sliding(around, width, np.maximum) == self.short]
+    def cells(self, width: int) -> tuple[np.ndarray, np.ndarray]:
+        """First string of each cell of up to `width` strings, and the one after its last."""
+        cell = (self.place - np.arange(len(self.place))) // width
+        edges = np.flatnonzero((np.diff(self.place) != 0) | (np.diff(cell) != 0)) + 1
+        return np.append(0, edges), np.append(edges, len(cell))
 
-    def blocks(self) -> tuple[np.ndarray, np.ndarray]:
-        """First string of each block, and the one after its last."""
-        edges = np.flatnonzero(np.diff(self.anchor)) + 1
-        return np.append(0, edges), np.append(edges, len(self.anchor))
+    def core(self, string: np.ndarray, width: int) -> np.ndarray:
+        """Hash of what all strings of the cell of each `string` have in common, and of where the anchor is."""
+        place = self.place[string]
+        if width > self.length - self.half:
+            return self.short[place]
+        cell = (place - string) // width
+        shared = self.of(place - cell * width, self.length - width + 1)
+        return (shared ^ cell.astype(np.uint64)) * np.uint64(MULTIPLIER) ^ self.short[place]
 
 
 def _scan(docs: DataFrame, length: int, schema: str, rows_of: Callable) -> DataFrame:
@@ -100,17 +108,17 @@ def _scan(docs: DataFrame, length: int, schema: str, rows_of: Callable) -> DataF
     return texts.mapInArrow(run, f"{schema}, doc_id {kind}, mark long")
 
 
-def _filter(anchors: DataFrame):
-    """A test that holds for all `anchor`s given and for few others, as a broadcast bitmap of fixed size."""
-    place = F.col("anchor").bitwiseAND((1 << FILTER_BITS) - 1)
+def _filter(cores: DataFrame):
+    """A test that holds for all values of `core` given and for few others, as a broadcast bitmap of fixed size."""
+    place = F.col("core").bitwiseAND((1 << FILTER_BITS) - 1)
     words = (
-        anchors.select(place.alias("place")).groupBy(F.shiftright("place", 6).alias("word"))
+        cores.select(place.alias("place")).groupBy(F.shiftright("place", 6).alias("word"))
         .agg(F.bit_or(F.expr("shiftleft(1L, cast(place % 64 as int))")).alias("bits"))
     )
     bitmap = np.zeros(1 << (FILTER_BITS - 6), np.int64)
     for batch in words.toArrow().to_batches():
         bitmap[batch.column(0).to_numpy()] = batch.column(1).to_numpy()
-    sent = anchors.sparkSession.sparkContext.broadcast(bitmap)
+    sent = cores.sparkSession.sparkContext.broadcast(bitmap)
 
     def holds(values: np.ndarray) -> np.ndarray:
         at = values & np.uint64((1 << FILTER_BITS) - 1)
@@ -124,34 +132,26 @@ def repeated_ranges(docs: DataFrame, length: int = 400) -> DataFrame:
 
     Columns doc_id and mark (the hash of the text) say which text; ranges may overlap.
     """
-    places = _scan(docs, length, "anchor long", lambda h: [h.anchors()]).groupBy("anchor").agg(F.count(F.lit(1)).alias("places"))
-    places = stored(places.where("places > 1"))
-    again = _filter(places)
-
-    def blocks(h: Hashes) -> list[np.ndarray]:
-        start, end = h.blocks()
-        seen = again(h.anchor[start])
-        start, end = start[seen], end[seen]
-        return [h.anchor[start], h.of(start, end - start + h.length - 1) + (end - start).astype(np.uint64), start, end + h.length - 1]
-
-    found = stored(_scan(docs, length, "anchor long, content long, first long, last long", blocks))
-    kinds = found.groupBy("anchor").agg(
-        F.count(F.lit(1)).alias("blocks"), (F.min("content") == F.max("content")).alias("alike")
-    ).join(places, "anchor")
-    kinds = stored(kinds.select("anchor", (F.col("alike") & (F.col("blocks") == F.col("places"))).alias("whole")))
-    whole = found.join(kinds.where("whole"), "anchor").select("doc_id", "mark", "first", "last")
-    mixed = _filter(kinds.where("not whole"))
-
-    def strings(h: Hashes) -> list[np.ndarray]:
-        start = np.flatnonzero(mixed(h.anchor))
-        return [h.anchor[start], h.of(start, h.length), start]
-
-    folder = fresh_folder(docs.sparkSession, "strings")
-    _scan(docs, length, "anchor long, content long, first long", strings).write.parquet(folder)
-    single = docs.sparkSession.read.parquet(folder)
-    twice = single.groupBy("anchor", "content").agg(F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
-    parts = single.join(twice, ["anchor", "content"]).select("doc_id", "mark", "first", (F.col("first") + length).alias("last"))
-    return whole.union(parts)
+    anchors = _scan(docs, length, "core long", lambda h: [h.short[np.unique(h.place)]])
+    again = _filter(stored(anchors.groupBy("core").agg(F.count(F.lit(1)).alias("n")).where("n > 1")))
+    above, ranges = length, None
+    for width in (length, CELL_WIDTH, 1):
+
+        def cells(h: Hashes, width=width, above=above, again=again) -> list[np.ndarray]:
+            start, end = h.cells(width)
+            seen = again(h.core(start, above))
+            start, end = start[seen], end[seen]
+            size = end - start + h.length - 1
+            offset = (h.place[start] - start).astype(np.uint64)
+            return [h.core(start, width), h.of(start, size) + offset * np.uint64(MULTIPLIER), start, start + size]
+
+        found = stored(_scan(docs, length, "core long, content long, first long, last long", cells))
+        groups = found.groupBy("core").agg(F.count(F.lit(1)).alias("n"), (F.min("content") == F.max("content")).alias("alike"))
+        groups = stored(groups.where("n > 1").select("core", "alike"))
+        whole = found.join(groups.where("alike"), "core").select("doc_id", "mark", "first", "last")
+        ranges = whole if ranges is None else ranges.union(whole)
+        above, again = width, _filter(groups.where("not alike"))
+    return ranges
 
 
 def remove_repeats(docs: DataFrame, length: int = 400, keep_text: bool = False) -> DataFrame:

@@ -1,27 +1 @@
-"""Column-level helpers: pure expressions, evaluated inside whole-stage codegen."""
-
-from canvass.functions.scalar import (
-    first_word,
-    format_value,
-    level_position,
-    null_tokens,
-    percent,
-    relabel,
-    round_half_even,
-    utc_date,
-    utc_hour_start,
-    utc_month,
-)
-
-__all__ = [
-    "first_word",
-    "format_value",
-    "level_position",
-    "null_tokens",
-    "percent",
-    "relabel",
-    "round_half_even",
-    "utc_date",
-    "utc_hour_start",
-    "utc_month",
-]
+"""Scalar column expressions."""

@@ -9,13 +9,12 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from canvass.codebook import (
     INCOME_FALLBACK,
     INTENT_CODES,
-    MAX_CODEBOOK_ROWS,
     NOISE_ACTIVITY_LEVELS,
     NOISE_FOUR_WEEK_BANDS,
     OUTLIER_SPEND_BANDS,
@@ -27,10 +26,6 @@ from canvass.functions.scalar import relabel
 from canvass.operators.selection import select_prefix
 from canvass.schema import CITY_TIER, HEALTH_NONE, HEALTH_PREFIX, INCOME, INTENT
 
-# Group count up to which per-group modes become a literal map in the plan.
-MAX_LITERAL_GROUPS = MAX_CODEBOOK_ROWS
-
-
 def group_modes(df: DataFrame, col: str, by: str) -> DataFrame:
     """Most frequent non-null ``col`` per non-null ``by``; ties to the smallest value.
 
@@ -46,38 +41,28 @@ def group_modes(df: DataFrame, col: str, by: str) -> DataFrame:
     return counts.groupBy(by).agg(best["v"].alias("_mode"))
 
 
-def collect_modes(df: DataFrame, col: str, by: str, max_groups: int = MAX_LITERAL_GROUPS) -> dict | None:
-    """Per-group modes as a dict when there are at most ``max_groups`` groups, else None."""
-    rows = group_modes(df, col, by).limit(max_groups + 1).collect()
-    if len(rows) > max_groups:
-        return None
-    return {r[by]: r["_mode"] for r in rows}
+def mode_map(df: DataFrame, col: str, by: str) -> Column:
+    """The group modes of ``df`` as one map value, computed inside the plan that uses it."""
+    entries = F.collect_list(F.struct(by, "_mode"))
+    return group_modes(df, col, by).agg(F.map_from_entries(entries)).scalar()
 
 
-def income_modes(survey: DataFrame) -> dict | None:
+def income_modes(survey: DataFrame) -> Column:
     """Most frequent income per city tier of the survey, for :func:`clean_survey`."""
-    return collect_modes(survey, INCOME, CITY_TIER)
+    return mode_map(survey, INCOME, CITY_TIER)
 
 
-def impute_group_mode(df: DataFrame, col: str, by: str, fallback: str, modes: dict | None = None) -> DataFrame:
+def impute_group_mode(df: DataFrame, col: str, by: str, fallback: str, modes: Column | None = None) -> DataFrame:
     """Fill a missing ``col`` with its mode within the row's ``by`` group.
 
     A row whose group has no answered value, or whose group is null, gets
-    ``fallback``.  Observed values are never changed.  The mode table has one
-    row per distinct group value; when that is small (checked) it is inlined
-    as a literal map, so the large side is neither shuffled nor joined.
-    Otherwise it is joined, and adaptive execution picks the join strategy
-    from the measured size.  ``modes`` may pass in modes already computed
-    for ``df`` (see :func:`collect_modes`).
+    ``fallback``.  Observed values are never changed.  The modes are a lazy
+    map (see :func:`mode_map`), so the large side is neither shuffled nor
+    joined, and a report that never reads ``col`` never computes them.
+    ``modes`` may pass in the map of a wider table than ``df``.
     """
-    if modes is None:
-        modes = collect_modes(df, col, by)
-    if modes is not None:
-        mode_of = relabel(F.col(by), modes)
-        return df.withColumn(col, F.coalesce(F.col(col), mode_of, F.lit(fallback)))
-    joined = df.join(group_modes(df, col, by), on=by, how="left")
-    filled = F.coalesce(F.col(col), F.col("_mode"), F.lit(fallback))
-    return joined.withColumn(col, filled).select(*df.columns)
+    modes = mode_map(df, col, by) if modes is None else modes
+    return df.withColumn(col, F.coalesce(F.col(col), F.try_element_at(modes, F.col(by)), F.lit(fallback)))
 
 
 def fill_flags(df: DataFrame, prefix: str, value: int = 0) -> DataFrame:
@@ -123,7 +108,7 @@ def count_flags(df: DataFrame, prefix: str, out: str, exclude: Sequence[str] = (
     return df.withColumn(out, total.cast("int"))
 
 
-def clean_survey(survey: DataFrame, scales: Scales, modes: dict | None = None) -> DataFrame:
+def clean_survey(survey: DataFrame, scales: Scales, modes: Column | None = None) -> DataFrame:
     """The cleaning pipeline, in the dashboard's order.
 
     1. missing income -> mode of the city tier (whole survey), else fallback;

@@ -26,8 +26,9 @@ from canvass.codebook import (
 from canvass.functions.scalar import first_word, format_value, percent, utc_date, utc_month
 from canvass.operators import profiling, stats, tabulate
 from canvass.operators.clean import flag_rule
+from canvass.operators.ingest import LATEST_ORDER, accepted_rows, latest_per_key, merge_latest, reject_reason
 from canvass.operators.selection import sample_rows
-from canvass.plans.survey import DEFAULT_SELECTION, Survey, survey_for
+from canvass.plans.survey import DEFAULT_SELECTION, Survey, new_output_dir, stored, survey_for
 from canvass.schema import (
     ADDON_PREFIX,
     CITY_TIER,
@@ -37,6 +38,9 @@ from canvass.schema import (
     RESPONDENT,
     WORKOUT_PREFIX,
 )
+from canvass.sources.tables import read_table
+from canvass.sources.uploads import import_uploads, upload_times
+from canvass.streaming.versioned import VersionedTable
 
 Selection = Mapping[str, Sequence | None] | None
 
@@ -48,25 +52,70 @@ def _seg(spark: SparkSession, tables_dir: str, selection: Selection) -> tuple[Su
 
 # ---------------------------------------------------------------- ingest
 
-def ingest_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Accepted submissions: tokens nulled, copies collapsed, invalid rows set aside."""
-    return survey_for(spark, tables_dir).accepted
+def ingest_responses(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """Store accepted submissions (tokens nulled, copies collapsed) and set invalid ones aside.
+
+    Writes the tables ``accepted`` and ``quarantine`` to the new ``folder`` and
+    returns the accepted one.
+    """
+    folder = folder or new_output_dir(spark, "ingest")
+    s = survey_for(spark, tables_dir)
+    stored(s.quarantine, f"{folder}/quarantine")
+    return stored(s.accepted, f"{folder}/accepted")
+
+
+def quarantine_responses(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """Store rejected submissions with the first validation rule each breaks, and return them."""
+    return stored(survey_for(spark, tables_dir).quarantine, folder or new_output_dir(spark, "quarantine"))
+
+
+def _upsert(spark: SparkSession, folder: str, rows: DataFrame, merge) -> DataFrame:
+    """Merge ``rows`` into the table that ``folder`` holds, as a new snapshot, and return it."""
+    table = VersionedTable(folder)
+    version = table.latest(spark)
+    current = rows.limit(0) if version is None else table.read(spark, version)
+    new = 0 if version is None else version + 1
+    table.write(merge(current, rows), new)
+    return table.read(spark, new)
 
 
-def quarantine_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rejected submissions with the first validation rule each breaks."""
-    return survey_for(spark, tables_dir).quarantine
+def latest_response_per_respondent(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """Merge the accepted submissions into the survey table in ``folder`` and return it.
+
+    Each respondent keeps the latest submission, so running a batch again, or
+    batches in another order, gives the same table.
+    """
+    accepted = accepted_rows(survey_for(spark, tables_dir).raw)
+    return _upsert(spark, folder or new_output_dir(spark, "survey"), accepted, merge_latest)
 
 
-def latest_response_per_respondent(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The survey table: each respondent's current submission."""
-    return survey_for(spark, tables_dir).survey
+def clean_survey(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The clean survey: income and health gaps filled, scores and quality flags added."""
+    return survey_for(spark, tables_dir).clean
+
+
+def upload_survey_merge(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """Merge platform submissions and all partner uploads into one survey table.
+
+    The newest answers of each respondent count, whichever way they came; an
+    uploaded line counts from the time of its upload. Lines that break a rule
+    for submissions are stored in ``rejected``, the table in ``survey``.
+    """
+    folder = folder or new_output_dir(spark, "merged-survey")
+    platform = accepted_rows(survey_for(spark, tables_dir).raw)
+    lines = read_table(spark, tables_dir, "upload_lines").unionByName(read_table(spark, tables_dir, "followup_lines"))
+    uploaded = import_uploads(lines).join(upload_times(lines), "upload_id").withColumns(
+        {"submitted_at": F.col("uploaded_at"), "received_at": F.col("uploaded_at")}
+    ).drop("uploaded_at").withColumn("reason", reject_reason())
+    stored(uploaded.where("reason is not null").select("upload_id", "line_no", "respondent_id", "reason"), f"{folder}/rejected")
+    both = platform.unionByName(uploaded.where("reason is null").drop("reason"), allowMissingColumns=True)
+    order = [*LATEST_ORDER, "upload_id", "line_no"]
+    return _upsert(spark, f"{folder}/survey", both, lambda old, new: latest_per_key(old.unionByName(new), order=order))
 
 
 # ---------------------------------------------------------------- streaming
 
 def _run_stream(spark: SparkSession, tables_dir: str, start, read, name: str) -> DataFrame:
-    from canvass.plans.survey import new_output_dir
     from canvass.sources.tables import table_path
     root = new_output_dir(spark, name)
     q = start(spark, table_path(tables_dir, "responses"), f"{root}/out", f"{root}/checkpoint")
@@ -117,7 +166,6 @@ def export_raw_csv(spark: SparkSession, tables_dir: str, out_dir: str | None = N
     ``out_dir`` defaults to a fresh folder under the shared checkpoint folder.
     The returned DataFrame is the exported data as read from the files.
     """
-    from canvass.plans.survey import new_output_dir
     from canvass.sources.csv_io import read_csv, write_csv
     survey = survey_for(spark, tables_dir).survey
     target = out_dir or new_output_dir(spark, "survey-csv")
@@ -160,7 +208,6 @@ def off_scale_answers(spark: SparkSession, tables_dir: str) -> DataFrame:
 def export_clean_csv(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export the whole clean survey (source columns plus derived scores and flags)
     as CSV part files and read the export back."""
-    from canvass.plans.survey import new_output_dir
     from canvass.sources.csv_io import read_csv, write_csv
     clean = survey_for(spark, tables_dir).clean
     target = out_dir or new_output_dir(spark, "clean-csv")
@@ -563,7 +610,6 @@ def habit_association_rules(spark: SparkSession, tables_dir: str, selection: Sel
 # ---------------------------------------------------------------- uploads
 
 def _upload_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from canvass.sources.tables import read_table
     return read_table(spark, tables_dir, "upload_lines")
 
 
@@ -573,16 +619,15 @@ def upload_header_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     return header_check(_upload_lines(spark, tables_dir))
 
 
-def import_csv_uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed survey rows parsed from the raw lines of partner-panel uploads."""
-    from canvass.sources.uploads import import_uploads
-    return import_uploads(_upload_lines(spark, tables_dir))
+def import_csv_uploads(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """Store the typed survey rows parsed from the raw lines of partner-panel uploads, and return them."""
+    return stored(import_uploads(_upload_lines(spark, tables_dir)), folder or new_output_dir(spark, "uploads"))
 
 
-def csv_upload_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Upload lines that cannot become survey rows, with the reason."""
+def csv_upload_rejects(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """Store the upload lines that cannot become survey rows, with the reason, and return them."""
     from canvass.sources.uploads import upload_rejects
-    return upload_rejects(_upload_lines(spark, tables_dir))
+    return stored(upload_rejects(_upload_lines(spark, tables_dir)), folder or new_output_dir(spark, "upload-rejects"))
 
 
 # ---------------------------------------------------------------- field work
@@ -711,7 +756,7 @@ def late_arrival_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_distinct_respondents_by_collector(spark: SparkSession, tables_dir: str) -> DataFrame:
     """HyperLogLog estimate of distinct respondents per collector (1% standard error)."""
-    acc = survey_for(spark, tables_dir).accepted
+    acc = accepted_rows(survey_for(spark, tables_dir).raw)
     return stats.approx_distinct(acc, "collector_id", RESPONDENT, "approx_respondents", rsd=0.01)
 
 

@@ -13,7 +13,7 @@ from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from canvass.codebook import INTENT_LEVELS, Scales, load_labels, load_scales
 from canvass.operators.clean import clean_survey, income_modes
@@ -56,35 +56,10 @@ def materialize(df: DataFrame) -> DataFrame:
     return df
 
 
-def _fingerprint(spark: SparkSession, path: str) -> tuple:
-    """Names, sizes and modification times of the files under ``path``."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(p):
-        return (path,)
-    files = fs.listFiles(p, True)
-    out = []
-    while files.hasNext():
-        st = files.next()
-        out.append((st.getPath().toString(), st.getLen(), st.getModificationTime()))
-    return tuple(sorted(out))
-
-
-# Small derived constants (codebook, labels, imputation modes) per input
-# fingerprint, so a process running many reports over unchanged tables
-# computes each of them once.
-_CONSTANTS: dict[tuple, object] = {}
-_CONSTANTS_MAX = 256
-
-
-def _cached_constant(spark: SparkSession, paths: Sequence[str], what: str, build):
-    key = (id(spark), what) + tuple(_fingerprint(spark, p) for p in paths)
-    if key not in _CONSTANTS:
-        if len(_CONSTANTS) >= _CONSTANTS_MAX:
-            _CONSTANTS.clear()
-        _CONSTANTS[key] = build()
-    return _CONSTANTS[key]
+def stored(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` to the new folder ``path`` as Parquet and read it back."""
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 @dataclass
@@ -118,32 +93,18 @@ class Survey:
         """One current submission per respondent, before cleaning."""
         return self._memo("survey", lambda: latest_response_per_respondent(accepted_rows(self.raw)))
 
-    def _table_path(self, name: str) -> str:
-        from canvass.sources.tables import table_path
-        return table_path(self.tables_dir, name)
-
     @property
     def scales(self) -> Scales:
-        def build():
-            return load_scales(read_table(self.spark, self.tables_dir, "scale_levels"))
-        return self._memo("scales", lambda: _cached_constant(
-            self.spark, [self._table_path("scale_levels")], "scales", build))
+        return self._memo("scales", lambda: load_scales(read_table(self.spark, self.tables_dir, "scale_levels")))
 
     def labels(self, family: str | None = None) -> dict[str, str]:
-        def build():
-            return load_labels(read_table(self.spark, self.tables_dir, "option_labels"), family)
-        return self._memo(("labels", family), lambda: _cached_constant(
-            self.spark, [self._table_path("option_labels")], ("labels", family), build))
+        return self._memo(("labels", family), lambda: load_labels(
+            read_table(self.spark, self.tables_dir, "option_labels"), family))
 
     @property
-    def income_modes(self) -> dict | None:
-        """Most frequent income per city tier over the survey (None when too many tiers)."""
-        def build():
-            return income_modes(self.survey)
-        if "survey_pinned" in self._cache:
-            return self._memo("modes", build)
-        return self._memo("modes", lambda: _cached_constant(
-            self.spark, [self._table_path("responses")], "income_modes", build))
+    def income_modes(self) -> Column:
+        """Most frequent income per city tier over the whole survey, as a lazy map."""
+        return self._memo("modes", lambda: income_modes(self.survey))
 
     @property
     def collectors(self) -> DataFrame:
@@ -157,12 +118,15 @@ class Survey:
         sel = DEFAULT_SELECTION if selection is None else selection
         return filter_segments(self.clean, sel)
 
+    def _stored(self, name: str, df: DataFrame) -> DataFrame:
+        """Parquet in the shared folder, so each report reads only its columns; lazy when no folder is set."""
+        return stored(df, new_output_dir(self.spark, name)) if shared_dir(self.spark) else df
+
     def pin(self) -> "Survey":
         """Materialise the survey and the clean survey for many reports in one run."""
-        survey = materialize(self.survey)
+        survey = self._stored("survey", self.survey)
         self._cache["survey"] = survey
-        self._cache["survey_pinned"] = True
-        self._cache["clean"] = materialize(clean_survey(survey, self.scales, self.income_modes))
+        self._cache["clean"] = self._stored("clean-survey", clean_survey(survey, self.scales, self.income_modes))
         return self
 
 

@@ -4,6 +4,7 @@ import datetime
 import os
 
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from canvass.plans import reports
 from canvass.sources.csv_io import read_csv, write_csv
@@ -50,3 +51,11 @@ def test_export_survey_round_trip(spark, data_root):
                      for c, t in survey.dtypes]
     assert back.columns == survey.columns
     assert rows_of(back) == rows_of(survey.select(*empty_to_null))
+
+
+def test_gaps_in_integer_columns(spark, scratch):
+    """A made-up file as other tools write it: NA for missing values, and 1.0 in integer columns with gaps."""
+    with open(f"{scratch}/in.csv", "w") as f:
+        f.write('id,flag,answer\n1,1.0,Metro \n2,NA,"NA"\n3,0.0,"a, ""b""\nc"\n4,,0\n')
+    found = read_csv(spark, f"{scratch}/in.csv", T.StructType.fromDDL("id long, flag int, answer string"), null_tokens=True)
+    assert sorted(map(tuple, found.collect())) == [(1, 1, "Metro "), (2, None, None), (3, 0, 'a, "b"\nc'), (4, None, "0")]

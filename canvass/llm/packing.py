@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from canvass.llm.common import stored, whole_text
-from canvass.llm.token_ids import encoder
+from canvass.llm.token_ids import encoder, portions
 
 PIECE = "doc_id {id}, piece int, start long, length long, ids_crc32 long{ids}"
 #: Items packed together; a larger partition is packed in several rounds.
@@ -34,25 +34,24 @@ def pieces(docs: DataFrame, tokenizer: str, capacity: int = 1024, end_id: int =
     kind = docs.schema["doc_id"].dataType
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        end = np.array([end_id], "<u4").tobytes()
+        end = np.uint32(end_id)
         encode = encoder(tokenizer).encode
         for batch in batches:
-            for at in range(0, len(batch), 1000):
-                part = batch.slice(at, 1000)
+            for part in portions(batch):
                 origin, number, start, length, check, ids = [], [], [], [], [], []
-                for row, found in enumerate(encode(part.column(1).to_pylist())):
-                    found += end
-                    total = len(found) // 4
+                for row, found in enumerate(encode(part.column(1))):
+                    found = np.append(found, end)
+                    total = len(found)
                     edges = [0, *range(total % capacity or capacity, total + 1, capacity)]
                     for i, (a, b) in enumerate(zip(edges, edges[1:])):
-                        own = found[4 * a : 4 * b]
+                        own = found[a:b]
                         origin.append(row)
                         number.append(i)
                         start.append(a)
                         length.append(b - a)
                         check.append(zlib.crc32(own))
                         if keep_ids:
-                            ids.append(np.frombuffer(own, "<u4").astype(np.int32))
+                            ids.append(own.astype(np.int32))
                 columns = [
                     part.column(0).take(pa.array(origin, pa.int64())), pa.array(number, pa.int32()),
                     *(pa.array(x, pa.int64()) for x in (start, length, check)),

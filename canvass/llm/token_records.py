@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from canvass.llm.common import small_side, whole_text
-from canvass.llm.token_ids import encoder
+from canvass.llm.token_ids import encoder, portions
 
 RECORDS_PER_FILE = 4096
 HEAD = struct.Struct("<QI")
@@ -67,13 +67,11 @@ def write_records(docs: DataFrame, folder: str, tokenizer: str, end_id: int = 0)
     """
 
     def records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        end = np.array([end_id], "<u4").tobytes()
+        end = np.uint32(end_id)
         encode = encoder(tokenizer).encode
         for batch in batches:
-            for at in range(0, len(batch), 500):
-                part = batch.slice(at, 500)
-                found = encode(part.column(1).to_pylist())
-                framed = [frame(i, np.frombuffer(t + end, "<u4")) for i, t in zip(part.column(0).to_pylist(), found)]
+            for part in portions(batch):
+                framed = [frame(i, np.append(ids, end)) for i, ids in zip(part.column(0).to_pylist(), encode(part.column(1)))]
                 yield pa.RecordBatch.from_arrays([pa.array(framed, pa.binary())], names=["record"])
 
     ordered = docs.select(F.col("doc_id").cast("long").alias("doc_id"), whole_text().alias("text")).orderBy("doc_id")

@@ -3,6 +3,7 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -31,8 +32,8 @@ def test_encoder_equals_encoding_whole_texts(tokenizer):
     texts = ODD_TEXTS + ["".join(rng.choices(parts, k=30)) for _ in range(400)]
     encoder = TextEncoder(tokenizer_path())
     for _ in range(2):
-        for text, ids in zip(texts, encoder.encode(texts)):
-            assert np.frombuffer(ids, "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids, text
+        for text, ids in zip(texts, encoder.encode(pa.array(texts))):
+            assert ids.tolist() == tokenizer.encode(text, add_special_tokens=False).ids, text
 
 
 def test_every_token_has_one_place(spark, tokenizer):

@@ -39,12 +39,21 @@ def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _first_least(values: np.ndarray, width: int) -> np.ndarray:
-    """Place of the first smallest value in each run of `width` neighbours."""
-    n, size, at = len(values) - width + 1, 1, np.arange(len(values))
-    less = lambda a, b: np.where(values[b] < values[a], b, a)
+    """Place of the first smallest value, by its upper half, in each run of `width` neighbours."""
+    n, size = len(values) - width + 1, 1
+    least = values & ~np.uint64(0xFFFFFFFF) | np.arange(len(values), dtype=np.uint64)
     while size * 2 <= width:
-        at, size = less(at[:-size], at[size:]), size * 2
-    return less(at[:n], at[width - size : width - size + n])
+        least, size = np.minimum(least[:-size], least[size:]), size * 2
+    return (np.minimum(least[:n], least[width - size : width - size + n]) & np.uint64(0xFFFFFFFF)).astype(np.int64)
+
+
+def _repeated_here(content: np.ndarray, first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Which cells of a text to compare with others, one of each content; runs of those that repeat in the text itself."""
+    _, chosen, same, times = np.unique(content, return_index=True, return_inverse=True, return_counts=True)
+    again = times[same] > 1
+    first, last = first[again], last[again]
+    gap = np.flatnonzero(first[1:] > last[:-1])
+    return chosen, first[np.append(0, gap + 1)] if len(first) else first, last[np.append(gap, -1)] if len(last) else last
 
 
 class Hashes:
@@ -143,12 +152,19 @@ def repeated_ranges(docs: DataFrame, length: int = 400) -> DataFrame:
             start, end = start[seen], end[seen]
             size = end - start + h.length - 1
             offset = (h.place[start] - start).astype(np.uint64)
-            return [h.core(start, width), h.of(start, size) + offset * np.uint64(MULTIPLIER), start, start + size]
-
-        found = stored(_scan(docs, length, "core long, content long, first long, last long", cells))
+            core, content = h.core(start, width), h.of(start, size) + offset * np.uint64(MULTIPLIER)
+            chosen, first, last = _repeated_here(content, start, start + size)
+            none = np.zeros(len(first), np.uint64)
+            return [
+                np.append(core[chosen], none), np.append(content[chosen], none), np.append(start[chosen], first),
+                np.append((start + size)[chosen], last), np.arange(len(chosen) + len(first)) >= len(chosen),
+            ]
+
+        found = stored(_scan(docs, length, "core long, content long, first long, last long, known boolean", cells))
+        known, found = found.where("known").select("doc_id", "mark", "first", "last"), found.where("not known")
         groups = found.groupBy("core").agg(F.count(F.lit(1)).alias("n"), (F.min("content") == F.max("content")).alias("alike"))
         groups = stored(groups.where("n > 1").select("core", "alike"))
-        whole = found.join(groups.where("alike"), "core").select("doc_id", "mark", "first", "last")
+        whole = found.join(groups.where("alike"), "core").select("doc_id", "mark", "first", "last").union(known)
         ranges = whole if ranges is None else ranges.union(whole)
         above, again = width, _filter(groups.where("not alike"))
     return ranges

@@ -1,6 +1,6 @@
 """One dashboard refresh: validate, clean and write every report table.
 
-The survey and the clean survey are materialised once (checkpointed to the
+The survey and the clean survey are materialised once (stored in the
 shared folder), then each report reads them; report jobs are submitted from a
 few driver threads so that small jobs overlap on the cluster.
 """
@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import inspect
 import os
+import uuid
 from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
@@ -47,21 +48,29 @@ _EXPORTS = {"export_raw_csv", "export_clean_csv"}
 
 def refresh_dashboard(spark: SparkSession, tables_dir: str, out_dir: str,
                       selection: Mapping[str, Sequence | None] | None = None,
-                      names: Sequence[str] = DASHBOARD_REPORTS, threads: int = 4) -> list[tuple[str, int, str]]:
-    """Write each report of ``names`` under ``out_dir``; returns (report, rows, path)."""
+                      names: Sequence[str] = DASHBOARD_REPORTS, threads: int = 4,
+                      raw_selection: Mapping[str, Sequence | None] | None = None) -> list[tuple[str, int, str]]:
+    """Write each report of ``names`` to a new folder under ``out_dir``; returns (report, rows, path).
+
+    Every refresh has its own folder, so tables that are still being read stay.
+    The raw view has a filter of its own, ``raw_selection``.
+    """
+    folder = os.path.join(out_dir, f"refresh-{uuid.uuid4().hex}")
     with pinned_survey(spark, tables_dir) as survey:
         survey.scales, survey.labels(), survey.labels("correlation")
 
         def run(name: str) -> tuple[str, int, str]:
             fn = getattr(reports, name)
-            path = os.path.join(out_dir, name)
+            path = os.path.join(folder, name)
             kwargs = {}
-            if selection is not None and "selection" in inspect.signature(fn).parameters:
+            if name == "raw_view":
+                kwargs["selection"] = raw_selection
+            elif selection is not None and "selection" in inspect.signature(fn).parameters:
                 kwargs["selection"] = selection
             if name in _EXPORTS:
                 written = fn(spark, tables_dir, out_dir=path)
             else:
-                fn(spark, tables_dir, **kwargs).write.mode("overwrite").parquet(path)
+                fn(spark, tables_dir, **kwargs).write.parquet(path)
                 written = spark.read.parquet(path)
             return name, written.count(), path
 
@@ -70,8 +79,9 @@ def refresh_dashboard(spark: SparkSession, tables_dir: str, out_dir: str,
 
 
 def dashboard_refresh(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
-                      selection: Mapping[str, Sequence | None] | None = None) -> DataFrame:
+                      selection: Mapping[str, Sequence | None] | None = None,
+                      raw_selection: Mapping[str, Sequence | None] | None = None) -> DataFrame:
     """Refresh every dashboard table for one selection; returns what was written."""
     target = out_dir or new_output_dir(spark, "dashboard")
-    done = refresh_dashboard(spark, tables_dir, target, selection)
+    done = refresh_dashboard(spark, tables_dir, target, selection, raw_selection=raw_selection)
     return spark.createDataFrame(done, "report string, rows bigint, path string")

@@ -178,13 +178,16 @@ def raw_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profiling.null_total(survey_for(spark, tables_dir).survey)
 
 
-def raw_view(spark: SparkSession, tables_dir: str, selection: Selection = None) -> DataFrame:
-    """The uncleaned survey through its own segment filter, ten chosen columns."""
+RAW_VIEW_COLUMNS = [RESPONDENT, PERSONA, "q1_age_group", CITY_TIER, INCOME, "q5_fitness_goal",
+                    "q7_activity_level", "q11_diet_preference", "q20_willingness_to_pay", INTENT]
+
+
+def raw_view(spark: SparkSession, tables_dir: str, selection: Selection = None,
+             columns: Sequence[str] = RAW_VIEW_COLUMNS) -> DataFrame:
+    """The uncleaned survey through its own segment filter, chosen columns only."""
     from canvass.operators.selection import filter_segments
-    cols = [RESPONDENT, PERSONA, "q1_age_group", CITY_TIER, INCOME, "q5_fitness_goal",
-            "q7_activity_level", "q11_diet_preference", "q20_willingness_to_pay", INTENT]
     sel = DEFAULT_SELECTION if selection is None else selection
-    return filter_segments(survey_for(spark, tables_dir).survey, sel).select(*cols)
+    return filter_segments(survey_for(spark, tables_dir).survey, sel).select(*columns)
 
 
 def raw_missing_top15(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from canvass.llm import exact_dedup, knn, language, mixing, packing, quality, repeats, secrets, simhash, token_records
+from canvass.llm import exact_dedup, knn, language, minhash, mixing, packing, quality, repeats, secrets, simhash, token_records
 from canvass.llm.common import fresh_folder, tokenizer_path
 
 KEEP_SCORE = 0.3
@@ -87,3 +87,8 @@ def page_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of each document without the 400-byte strings that occur more than once."""
     return repeats.remove_repeats(read(spark, tables_dir, "documents"))
+
+
+def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that share at least 80 % of their pairs of neighbouring words."""
+    return minhash.near_duplicates(read(spark, tables_dir, "documents"), words=2, percent=80)

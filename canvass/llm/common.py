@@ -10,11 +10,24 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+#: Bytes of text handed to Python at once. Several copies of a batch exist on either side.
+BATCH_BYTES = 4 << 20
+
+
+def small_batches(spark: SparkSession) -> None:
+    """Limit the batches that the session hands to Python by size, unless it has a limit; whole texts vary too much for a row count."""
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if spark.conf.get(setting, None) is None:
+        spark.conf.set(setting, str(BATCH_BYTES))
+
+
 def shared_folder(spark: SparkSession) -> str:
-    """The folder all executors share (`spark.checkpoint.dir`); one is made only where the setting is missing."""
+    """The folder all executors share (`spark.checkpoint.dir`). Only a local session may do without the setting."""
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
+        if not context.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; it names the folder that all executors share")
         folder = tempfile.mkdtemp(prefix="canvass-checkpoint-")
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
@@ -57,8 +70,3 @@ def small_side(df: DataFrame, most: int = 1_000_000) -> DataFrame:
     """
     return F.broadcast(df) if df.limit(most + 1).count() <= most else df
 
-
-def without_rows(docs: DataFrame, dropped: DataFrame, key: str = "doc_id") -> DataFrame:
-    """Rows of `docs` whose key is not in `dropped`; rows with a null key stay."""
-    gone = stored(dropped.select(F.col(key).alias("_gone")).where(F.col("_gone").isNotNull()).distinct())
-    return docs.join(small_side(gone), docs[key] == F.col("_gone"), "left_anti")

@@ -178,7 +178,7 @@ def drop_copies(docs: DataFrame) -> DataFrame:
     ).where("go > 0")
     by_id = stored(by_id)
     gone = stored(by_id.where("stay = 0").select(F.col("doc_id").alias("gone_id")))
-    rest = docs.join(small_side(gone), docs["doc_id"].eqNullSafe(F.col("gone_id")), "left_anti")
+    rest = docs.join(small_side(gone), docs["doc_id"].eqNullSafe(gone["gone_id"]), "left_anti")
     partly = by_id.where("stay > 0").select(F.col("doc_id").alias("partly_id"))
     if partly.isEmpty():
         return rest

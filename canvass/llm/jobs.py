@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from canvass.llm import exact_dedup, knn, language, minhash, mixing, packing, quality, repeats, secrets, simhash, token_records
-from canvass.llm.common import fresh_folder, tokenizer_path
+from canvass.llm.common import fresh_folder, small_batches, tokenizer_path
 
 KEEP_SCORE = 0.3
 HOLD_OUT = 5
 
 
 def read(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
+    small_batches(spark)
     return spark.read.parquet(f"{tables_dir}/{table}.parquet")
 
 

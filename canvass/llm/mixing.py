@@ -76,21 +76,22 @@ def mix(
     rates = repetition_rates(docs, weights, exponent=exponent, total_chars=total_chars).where("rate > 0")
     parts = F.ceil(F.col("rate") / PART_MEAN).cast("int")
     rates = stored(rates.select(
-        F.col("source").alias("_from"), parts.alias("_parts"), poisson_table(F.col("rate") / parts).alias("_sums")
+        F.col("source").alias("from"), parts.alias("parts"), poisson_table(F.col("rate") / parts).alias("sums")
     ))
     if rates.limit(BROADCAST_SOURCES + 1).count() <= BROADCAST_SOURCES:
         rates = F.broadcast(rates)
 
     def draw(part: Column) -> Column:
-        chance = F.shiftrightunsigned(F.xxhash64("doc_id", "_mark", F.lit(seed), part), 11) / F.lit(float(1 << 53))
-        return F.size(F.filter("_sums", lambda s: s <= chance))
+        chance = F.shiftrightunsigned(F.xxhash64("doc_id", "mark", F.lit(seed), part), 11) / F.lit(float(1 << 53))
+        return F.size(F.filter("sums", lambda s: s <= chance))
 
-    times = F.aggregate(F.sequence(F.lit(1), F.col("_parts")), F.lit(0), lambda n, part: n + draw(part))
+    times = F.aggregate(F.sequence(F.lit(1), F.col("parts")), F.lit(0), lambda n, part: n + draw(part))
+    # Each document travels as one value, so that its columns may have any names.
     taken = (
-        docs.withColumn("_mark", F.xxhash64(whole_text()))
-        .join(rates, F.col("source").eqNullSafe(F.col("_from")))
-        .withColumn("_times", times).where("_times > 0")
-        .withColumn(copy, F.explode(F.sequence(F.lit(0), F.col("_times") - 1)))
-        .withColumn("_place", F.xxhash64(F.lit(seed + 1), "doc_id", "_mark", copy))
+        docs.select("doc_id", "source", F.xxhash64(whole_text()).alias("mark"), F.struct(*docs.columns).alias("whole"))
+        .join(rates, F.col("source").eqNullSafe(F.col("from")))
+        .withColumn("times", times).where("times > 0")
+        .select("whole", "doc_id", "mark", F.explode(F.sequence(F.lit(0), F.col("times") - 1)).alias("number"))
+        .withColumn("place", F.xxhash64(F.lit(seed + 1), "doc_id", "mark", "number"))
     )
-    return taken.repartition("_place").sortWithinPartitions("_place").select(*docs.columns, copy)
+    return taken.repartition("place").sortWithinPartitions("place").select("whole.*", F.col("number").alias(copy))

@@ -89,7 +89,7 @@ def best_fit(lengths: np.ndarray, capacity: int) -> np.ndarray:
     return bins
 
 
-def _pack_partition(capacity: int, slack: int, carry: int):
+def _pack_partition(capacity: int, slack: int):
     """For mapInArrow over (used, items): best-fit bins as (used, items, done)."""
 
     def packed(used: np.ndarray, items: pa.ListArray) -> pa.RecordBatch:
@@ -102,8 +102,6 @@ def _pack_partition(capacity: int, slack: int, carry: int):
         inner = items.flatten()
         joined = pa.ListArray.from_arrays(pa.array(offsets - offsets[0], pa.int32()), inner, type=items.type)
         done = capacity - sizes <= slack
-        if (~done).sum() > carry:
-            done |= sizes > np.partition(sizes[~done], carry)[carry]
         return pa.RecordBatch.from_arrays([pa.array(sizes, pa.int64()), joined, pa.array(done)], names=["used", "items", "done"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -125,24 +123,27 @@ def _columns(batches: list[pa.RecordBatch]) -> tuple[np.ndarray, pa.ListArray]:
     return table["used"].to_numpy(), items.chunk(0) if isinstance(items, pa.ChunkedArray) else items
 
 
-def pack(items: DataFrame, capacity: int = 1024, slack: int | None = None, carry: int = 20_000) -> DataFrame:
+def pack(items: DataFrame, capacity: int = 1024, slack: int | None = None, task_items: int = ROUND_ITEMS) -> DataFrame:
     """Place every row of `items` in a sequence: its columns, then sequence_id and offset.
 
     `length` says how much room a row takes, from 1 to `capacity`. A sequence
     with at most `slack` places free (by default 1 in 256) is done; the others
-    are merged level by level. Each task hands on its `carry` emptiest ones at
-    most, so the last task's work is bounded; fuller ones stay as they are.
+    are merged level by level in ever fewer tasks, as long as each has about
+    `task_items` of them at most.
     """
     slack = capacity // 256 if slack is None else slack
     columns = items.columns
-    run = _pack_partition(capacity, slack, carry)
+    run = _pack_partition(capacity, slack)
     start = items.select(F.col("length").cast("long").alias("used"), F.array(F.struct(*columns)).alias("items"))
     kind = start.schema["items"].dataType.simpleString()
     level = stored(start.mapInArrow(run, f"used long, items {kind}, done boolean"))
     done, parts = level.where("done"), level.rdd.getNumPartitions()
-    while parts > 1:
-        parts = -(-parts // FAN_IN)
-        rest = level.where("not done").select("used", "items").repartition(parts)
+    while True:
+        rest = level.where("not done").select("used", "items")
+        fewer = max(-(-parts // FAN_IN), -(-rest.count() // task_items))
+        if fewer >= parts:
+            break
+        rest, parts = rest.repartition(fewer), fewer
         level = stored(rest.mapInArrow(run, f"used long, items {kind}, done boolean"))
         done = done.union(level.where("done"))
     sequences = done.union(level.where("not done")).withColumn("sequence_id", F.monotonically_increasing_id())

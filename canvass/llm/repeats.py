@@ -15,6 +15,7 @@ from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -204,6 +205,19 @@ def remove_repeats(docs: DataFrame, length: int = 400, keep_text: bool = False)
                 arrays = [part.column(0), *map(pa.array, columns[: 5 if keep_text else 4])]
                 yield pa.RecordBatch.from_arrays(arrays, names=names[: len(arrays)])
 
+    ranges = stored(ranges)
+    holds = _filter(ranges.select(F.col("of_mark").alias("core")))
+
+    @F.pandas_udf("boolean")
+    def may_repeat(marks: pd.Series) -> pd.Series:
+        return pd.Series(holds(marks.to_numpy().view(np.uint64)))
+
+    # Most texts repeat nothing. They are told by their hash and never shuffled.
+    whole = texts.where(~may_repeat("mark")).select(
+        "doc_id", F.length("text").cast("long").alias("n_bytes"), F.lit(0).cast("long").alias("n_removed"),
+        F.lit(0).cast("long").alias("n_spans"), F.sha2("text", 256).alias("kept_sha256"), *[F.col("text").alias("kept")] * keep_text,
+    )
     match = F.col("doc_id").eqNullSafe(F.col("of")) & (F.col("mark") == F.col("of_mark"))
     schema = f"doc_id {kind}, n_bytes long, n_removed long, n_spans long, kept_sha256 string" + ", kept binary" * keep_text
-    return texts.join(ranges, match, "left").select("doc_id", "text", "ranges").mapInArrow(cut, schema)
+    joined = texts.where(may_repeat("mark")).join(ranges, match, "left").select("doc_id", "text", "ranges")
+    return whole.union(joined.mapInArrow(cut, schema))

@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from canvass.llm.common import small_side, stored, whole_text, without_rows
+from canvass.llm.common import free_name, small_side, stored, whole_text
 from canvass.llm.components import connected_components
 
 #: The bits of every byte value, least significant first.
@@ -228,6 +228,16 @@ def near_links(prints: DataFrame, distance: int) -> DataFrame:
     return first.where("key is null").select("a", "b").union(stored(second).select("a", "b"))
 
 
+def _grouped(docs: DataFrame, words: int, distance: int) -> DataFrame:
+    """doc_id, mark (a hash of the text), print and the fingerprint `root` that names the group, for every row."""
+    rows = stored(docs.select("doc_id", F.xxhash64(whole_text()).alias("mark"), fingerprint(whole_text(), words).alias("print")))
+    links = near_links(rows.select("print").distinct(), distance)
+    roots = connected_components(links)
+    return rows.join(roots, F.col("print") == F.col("node"), "left").select(
+        "doc_id", "mark", "print", F.coalesce("root", "print").alias("root")
+    )
+
+
 def near_duplicates(docs: DataFrame, words: int = 5, distance: int = 3) -> DataFrame:
     """One row per document: doc_id, fingerprint (16 lowercase hex digits), component_id.
 
@@ -237,12 +247,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, distance: int = 3) -> DataF
     like any other. Rows with a null id get the component's smallest id, or
     null if it has none. Other columns are ignored.
     """
-    rows = stored(docs.select("doc_id", fingerprint(whole_text(), words).alias("print")))
-    links = near_links(rows.select("print").distinct(), distance)
-    roots = connected_components(links)
-    placed = rows.join(roots, F.col("print") == F.col("node"), "left").select(
-        "doc_id", "print", F.coalesce("root", "print").alias("root")
-    )
+    placed = _grouped(docs, words, distance)
     first = stored(placed.groupBy(F.col("root").alias("group")).agg(F.min("doc_id").alias("component_id")))
     return placed.join(small_side(first), F.col("root") == F.col("group")).select(
         "doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id"
@@ -250,9 +255,18 @@ def near_duplicates(docs: DataFrame, words: int = 5, distance: int = 3) -> DataF
 
 
 def drop_near_duplicates(docs: DataFrame, words: int = 5, distance: int = 3) -> DataFrame:
-    """`docs` with the document of the smallest doc_id of each group of near duplicates; all columns stay.
+    """`docs` with one document of each group of near duplicates, that of the smallest doc_id; all columns stay.
 
-    Rows with a null id have no name to go by and stay.
+    A null id comes last. Rows that repeat an id are told apart by their text;
+    rows that repeat both are one document and stay or go together.
     """
-    groups = near_duplicates(docs, words, distance)
-    return without_rows(docs, groups.where(F.col("doc_id") != F.col("component_id")))
+    placed = _grouped(docs, words, distance)
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "mark")
+    first = placed.groupBy(F.col("root").alias("group")).agg(F.min(order).alias("first"), F.max(order).alias("last"))
+    first = stored(first.where(F.col("first") != F.col("last")).select("group", "first"))
+    gone = placed.join(small_side(first), F.col("root") == F.col("group")).where(order != F.col("first"))
+    gone = stored(gone.select(F.col("doc_id").alias("id"), F.col("mark").alias("of_mark")).distinct())
+    mark = free_name(docs, "mark")
+    marked = docs.withColumn(mark, F.xxhash64(whole_text()))
+    same = marked["doc_id"].eqNullSafe(gone["id"]) & (marked[mark] == gone["of_mark"])
+    return marked.join(small_side(gone), same, "left_anti").drop(mark)

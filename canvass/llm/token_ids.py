@@ -8,6 +8,7 @@ once. The ids equal those of encoding the whole text at once.
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -38,9 +39,9 @@ def portions(batch: pa.RecordBatch, column: int = 1) -> Iterator[pa.RecordBatch]
 
 
 class TextEncoder:
-    """Encodes texts to arrays of unsigned 32-bit token ids.
+    """Encodes texts to arrays of unsigned 32-bit token ids, as the tokenizer file does by itself.
 
-    The strings of special tokens inside a text are ordinary text.
+    The strings of special tokens inside a text become those tokens; such texts are encoded whole.
     """
 
     def __init__(self, path: str):
@@ -48,7 +49,8 @@ class TextEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        special = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.awkward = "|".join([AWKWARD, *special])
         self.merges = Tokenizer(self.tokenizer.model)
         names = self.merges.get_vocab()
         self.bytes_of = np.zeros(max(names.values()) + 1, np.int64)
@@ -86,7 +88,7 @@ class TextEncoder:
 
     def encode(self, texts: pa.StringArray) -> list[np.ndarray]:
         """The ids of each text; there is no null text."""
-        awkward = pc.match_substring_regex(texts, AWKWARD)
+        awkward = pc.match_substring_regex(texts, self.awkward)
         whole = iter(self._whole(texts.filter(awkward).to_pylist()))
         tame = pc.binary_join_element_wise(TIGHT, texts.filter(pc.invert(awkward)), "")
         words = pc.split_pattern(pc.replace_substring(tame, "\n", f" {TIGHT}\n {TIGHT}"), " ")

@@ -27,7 +27,8 @@ from pyspark.sql import functions as F
 from canvass.llm.common import small_side, whole_text
 from canvass.llm.token_ids import encoder, portions
 
-RECORDS_PER_FILE = 4096
+#: Records are handed to Spark in portions; so many of them make a file.
+PORTIONS_PER_FILE = 32
 HEAD = struct.Struct("<QI")
 NAMED = struct.Struct("<BBq")
 
@@ -58,26 +59,38 @@ def unframe(data: memoryview, offset: int) -> tuple[int | None, np.ndarray, int]
     return doc_id if named else None, ids, begin + length + 5
 
 
-def write_records(docs: DataFrame, folder: str, tokenizer: str, end_id: int = 0) -> None:
+def write_records(docs: DataFrame, folder: str, tokenizer: str, end_id: int = 0, file_bytes: int = 32 << 20) -> None:
     """Write every document's token ids and `end_id` to new files in `folder`/records, in ascending doc_id order.
 
     A null text is an empty one; rows with a null id come first. The index
     (doc_id, file, offset, bytes, first_token, n_tokens, ids_crc32) goes to
     `folder`/index. It is made from the files, so it exists only if they are sound.
+    Files have about `file_bytes` bytes at most, or one record.
     """
+    portion_bytes = file_bytes // PORTIONS_PER_FILE
 
     def records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         end = np.uint32(end_id)
         encode = encoder(tokenizer).encode
+        held, size = [], 0
         for batch in batches:
             for part in portions(batch):
-                framed = [frame(i, np.append(ids, end)) for i, ids in zip(part.column(0).to_pylist(), encode(part.column(1)))]
-                yield pa.RecordBatch.from_arrays([pa.array(framed, pa.binary())], names=["record"])
+                for doc_id, ids in zip(part.column(0).to_pylist(), encode(part.column(1))):
+                    held.append(frame(doc_id, np.append(ids, end)))
+                    size += len(held[-1])
+                    if size >= portion_bytes:
+                        yield joined(held)
+                        held, size = [], 0
+        if held:
+            yield joined(held)
+
+    def joined(framed: list[bytes]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array([b"\n".join(framed)], pa.binary())], names=["record"])
 
     ordered = docs.select(F.col("doc_id").cast("long").alias("doc_id"), whole_text().alias("text")).orderBy("doc_id")
     (
         ordered.mapInArrow(records, "record binary").select(F.col("record").cast("string").alias("value"))
-        .write.option("maxRecordsPerFile", RECORDS_PER_FILE).text(f"{folder}/records")
+        .write.option("maxRecordsPerFile", PORTIONS_PER_FILE).text(f"{folder}/records")
     )
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -108,7 +121,9 @@ def read_index(spark: SparkSession, folder: str) -> DataFrame:
     """The index, with `start`: the number of token ids in all records before this one."""
     index = spark.read.parquet(f"{folder}/index")
     sizes = index.groupBy(F.col("file").alias("of")).agg(F.sum("n_tokens").alias("tokens"))
-    earlier = Window.orderBy("of").rowsBetween(Window.unboundedPreceding, -1)
+    # Spark numbers files by task, then within the task; as text, longer numbers would sort first.
+    number = lambda name: F.regexp_extract("of", rf".*{name}(\d+)", 1).cast("long")
+    earlier = Window.orderBy(number("/part-"), number("-c")).rowsBetween(Window.unboundedPreceding, -1)
     before = sizes.select("of", F.coalesce(F.sum("tokens").over(earlier), F.lit(0)).alias("before"))
     return index.join(small_side(before), F.col("file") == F.col("of")).drop("of").withColumn(
         "start", F.col("before") + F.col("first_token")
@@ -118,8 +133,8 @@ def read_index(spark: SparkSession, folder: str) -> DataFrame:
 def read_records(spark: SparkSession, folder: str, wanted: DataFrame | None = None) -> DataFrame:
     """doc_id, file, offset and token ids of the records that the index rows `wanted` name, or of all.
 
-    Each file is opened once and read at the wanted offsets only, so a random
-    part of the corpus costs no pass over the records between.
+    Only files with wanted records are read, each once and whole; records
+    between the wanted ones are not decoded.
     """
     wanted = spark.read.parquet(f"{folder}/index") if wanted is None else wanted
     places = wanted.groupBy("file").agg(F.collect_list("offset").alias("offsets"))

@@ -14,16 +14,14 @@ from canvass.llm.token_ids import TextEncoder
 
 ODD_TEXTS = [
     "", " ", "  two  spaces ", "a\n\nb", "a \n b", "tab\t x", "end ", "\n", "it's a 's 're", "née  façade ", "x  y",
-    "a\0b c", "<|endoftext|> text", "漢字 かな　字", "😀 emoji 👩‍👩‍👧 ok", "nospace" * 3000, "\r\n line\r\n", "a\x1c b\x1cc d",
+    "a\0b c", "<|endoftext|> text", "a<|endoftext|>", "漢字 かな　字", "😀 emoji 👩‍👩‍👧 ok", "nospace" * 3000, "\r\n line\r\n", "a\x1c b\x1cc d",
     "one two\nthree four. Five,six\nseven", "a " * 5000,
 ]
 
 
 @pytest.fixture(scope="module")
 def tokenizer():
-    found = Tokenizer.from_file(tokenizer_path())
-    found.encode_special_tokens = True
-    return found
+    return Tokenizer.from_file(tokenizer_path())
 
 
 def test_encoder_equals_encoding_whole_texts(tokenizer):
@@ -71,8 +69,9 @@ def test_best_fit_takes_the_fullest_bin_with_room():
 def test_underfull_sequences_of_many_partitions_are_merged(spark):
     items = spark.range(0, 32, 1, 32).select("id", (100 + F.col("id") % 4 * 100).cast("int").alias("length"))
     assert pack(items, 1000).select("sequence_id").distinct().count() == 8
-    few = pack(items, 1000, carry=1)
+    few = pack(items, 1000, task_items=8)
     assert few.count() == 32 and few.groupBy("sequence_id").sum("length").where("`sum(length)` > 1000").isEmpty()
+    assert few.select("sequence_id").distinct().count() <= 12
 
 
 def test_empty_table(spark):

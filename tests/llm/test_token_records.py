@@ -14,10 +14,10 @@ TEXTS = ["one two", "", None, "line\nbreak \x00\n\n", "é漢 😀", "the same",
 
 @pytest.fixture()
 def written(spark, scratch, monkeypatch):
-    monkeypatch.setattr(token_records, "RECORDS_PER_FILE", 2)
+    monkeypatch.setattr(token_records, "PORTIONS_PER_FILE", 2)
     rows = [(i * 7 % 11 - 3, t, "x", 1) for i, t in enumerate(TEXTS)] + [(None, "no id", "", 1), (4, "again", "", 1)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, value string, offset int").repartition(3)
-    token_records.write_records(docs, f"{scratch}/new", tokenizer_path())
+    token_records.write_records(docs, f"{scratch}/new", tokenizer_path(), file_bytes=2)
     return rows, f"{scratch}/new"
 
 

@@ -1,16 +1,15 @@
 """Survey codebook: level orders, labels and the cleaning rules.
 
 Level orders and display labels live in the ``scale_levels`` and
-``option_labels`` reference tables; :func:`load_scales` reads them.  The
+``option_labels`` reference tables.  The
 constants below are the fixed parts of the cleaning rules that the dashboard
 applies to every survey.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 # Text values read as "missing" (pandas' default NA strings), plus the empty string.
 MISSING_TOKENS = [
@@ -59,47 +58,21 @@ CORRELATION_MEASURES = [
     "health_condition_count",
 ]
 
-# Upper bound on rows a reference table may have before it is treated as data
-# rather than as a plan-time constant.
-MAX_CODEBOOK_ROWS = 10_000
-
-
-@dataclass(frozen=True)
-class Scales:
-    """Ordered levels per scaled question, lowest first."""
 
-    levels: dict[str, list[str]] = field(default_factory=dict)
-
-    def of(self, question: str) -> list[str]:
-        return self.levels.get(question, [])
+def scale_positions(scale_levels: DataFrame) -> Column:
+    """The ``scale_levels`` codebook as one map, question -> level -> position.
 
+    Spark computes it inside the plan that uses it, so a table of any size may
+    hold the scales, and a report that needs none never reads them.
+    """
+    known = scale_levels.where("question is not null and level is not null")
+    levels = known.groupBy("question", "level").agg(F.min("position").cast("int").alias("position"))
+    per_question = levels.groupBy("question").agg(F.map_from_entries(F.collect_list(F.struct("level", "position"))).alias("levels"))
+    return per_question.agg(F.map_from_entries(F.collect_list(F.struct("question", "levels")))).scalar()
 
-def load_scales(scale_levels: DataFrame) -> Scales:
-    """Read the ``scale_levels`` codebook (question, level, position).
 
-    The codebook is a small reference table; it is collected once, behind a
-    row-count check, and becomes literal arrays inside the plans that use it.
-    """
-    rows = (
-        scale_levels.select("question", "level", "position")
-        .dropDuplicates(["question", "position"])
-        .limit(MAX_CODEBOOK_ROWS + 1)
-        .collect()
-    )
-    if len(rows) > MAX_CODEBOOK_ROWS:
-        raise ValueError("scale_levels has more rows than a codebook may hold")
-    by_q: dict[str, list[tuple[int, str]]] = {}
-    for r in rows:
-        by_q.setdefault(r["question"], []).append((r["position"], r["level"]))
-    return Scales({q: [lv for _, lv in sorted(v)] for q, v in by_q.items()})
-
-
-def load_labels(option_labels: DataFrame, family: str | None = None) -> dict[str, str]:
-    """Read display labels (column_name -> label), optionally for one family."""
-    df = option_labels
-    if family is not None:
-        df = df.where(df["family"] == family)
-    rows = df.select("column_name", "label").limit(MAX_CODEBOOK_ROWS + 1).collect()
-    if len(rows) > MAX_CODEBOOK_ROWS:
-        raise ValueError("option_labels has more rows than a codebook may hold")
-    return {r["column_name"]: r["label"] for r in rows}
+def display_labels(option_labels: DataFrame, family: str | None = None) -> Column:
+    """Display labels as one lazy map, column name -> label, optionally of one family."""
+    df = option_labels if family is None else option_labels.where(F.col("family") == family)
+    one_each = df.where("column_name is not null").groupBy("column_name").agg(F.min("label").alias("label"))
+    return one_each.agg(F.map_from_entries(F.collect_list(F.struct("column_name", "label")))).scalar()

@@ -31,8 +31,10 @@ def first_word(c: str | Column) -> Column:
     return F.when(c.isNull(), None).otherwise(word)
 
 
-def relabel(c: str | Column, mapping: Mapping) -> Column:
-    """Dictionary lookup; null when the key is missing or null."""
+def relabel(c: str | Column, mapping: Mapping | Column) -> Column:
+    """Lookup in a dictionary or a map column; null when the key is missing or null."""
+    if isinstance(mapping, Column):
+        return F.try_element_at(mapping, _col(c))
     if not mapping:
         return F.lit(None).cast("string")
     pairs = []
@@ -41,8 +43,10 @@ def relabel(c: str | Column, mapping: Mapping) -> Column:
     return F.try_element_at(F.create_map(*pairs), _col(c))
 
 
-def level_position(c: str | Column, levels: Sequence[str]) -> Column:
-    """1-based position of the value in ``levels``; null when not listed or null."""
+def level_position(c: str | Column, levels: Sequence[str] | Column) -> Column:
+    """Position of the value in a list (from 1) or in a map level -> position; null when not listed or null."""
+    if isinstance(levels, Column):
+        return F.try_element_at(levels, _col(c))
     if not levels:
         return F.lit(None).cast("int")
     pos = F.array_position(F.array(*[F.lit(v) for v in levels]), _col(c)).cast("int")

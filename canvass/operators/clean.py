@@ -20,7 +20,6 @@ from canvass.codebook import (
     OUTLIER_SPEND_BANDS,
     OUTLIER_WTP_LEVEL,
     SCORE_COLUMNS,
-    Scales,
 )
 from canvass.functions.scalar import relabel
 from canvass.operators.selection import select_prefix
@@ -71,17 +70,15 @@ def fill_flags(df: DataFrame, prefix: str, value: int = 0) -> DataFrame:
     return df.withColumns({c: F.coalesce(F.col(c), F.lit(value)).cast("int") for c in cols})
 
 
-def encode_ordinal(df: DataFrame, scores: Mapping[str, str], scales: Scales) -> DataFrame:
-    """Append 1-based level positions; an unknown or missing answer scores 0."""
-    exprs = {}
-    for out, question in scores.items():
-        levels = scales.of(question)
-        if levels:
-            pos = F.array_position(F.array(*[F.lit(v) for v in levels]), F.col(question))
-            exprs[out] = F.coalesce(pos, F.lit(0)).cast("int")
-        else:
-            exprs[out] = F.lit(0).cast("int")
-    return df.withColumns(exprs)
+def encode_ordinal(df: DataFrame, scores: Mapping[str, str], scales: Column) -> DataFrame:
+    """Append level positions; an unknown or missing answer scores 0.
+
+    ``scores`` maps each new column to its question; ``scales`` is a map
+    question -> level -> position.
+    """
+    known = df.withColumn("_scales", scales)
+    position = lambda q: F.try_element_at(F.try_element_at("_scales", F.lit(q)), F.col(q))
+    return known.withColumns({c: F.coalesce(position(q), F.lit(0)).cast("int") for c, q in scores.items()}).drop("_scales")
 
 
 def score_gap(df: DataFrame, out: str, a: str, b: str) -> DataFrame:
@@ -108,7 +105,7 @@ def count_flags(df: DataFrame, prefix: str, out: str, exclude: Sequence[str] = (
     return df.withColumn(out, total.cast("int"))
 
 
-def clean_survey(survey: DataFrame, scales: Scales, modes: Column | None = None) -> DataFrame:
+def clean_survey(survey: DataFrame, scales: Column, modes: Column | None = None) -> DataFrame:
     """The cleaning pipeline, in the dashboard's order.
 
     1. missing income -> mode of the city tier (whole survey), else fallback;

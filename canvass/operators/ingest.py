@@ -118,21 +118,3 @@ def merge_latest(current: DataFrame, updates: DataFrame) -> DataFrame:
     ``merge(t, t) == t``: reruns and any batch order give the same table.
     """
     return latest_response_per_respondent(current.unionByName(updates))
-
-
-def merge_latest_incremental(current: DataFrame, updates: DataFrame, max_broadcast_rows: int = 1_000_000) -> DataFrame:
-    """:func:`merge_latest` that re-ranks only the respondents ``updates`` touches.
-
-    The respondent ids of ``updates`` are broadcast (after a count check) to
-    split ``current`` into untouched rows, which pass through without a
-    shuffle, and touched rows, which are ranked together with the updates.
-    Above the bound it falls back to the full merge.  Same result either way.
-    """
-    keys = updates.where(F.col("respondent_id").isNotNull()).select("respondent_id").distinct()
-    if keys.limit(max_broadcast_rows + 1).count() > max_broadcast_rows:
-        return merge_latest(current, updates)
-    small = F.broadcast(keys)
-    untouched = current.join(small, "respondent_id", "left_anti")
-    touched = current.join(small, "respondent_id", "left_semi")
-    ranked = latest_response_per_respondent(touched.unionByName(updates))
-    return untouched.unionByName(ranked)

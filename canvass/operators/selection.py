@@ -7,22 +7,12 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from canvass.functions.scalar import level_position
-
 
 def select_prefix(columns: Sequence[str], prefix: str, exclude: Sequence[str] = ()) -> list[str]:
     """Names of a column family found by prefix, in table order, less exclusions."""
     return [c for c in columns if c.startswith(prefix) and c not in exclude]
 
 
-def select_columns(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    return df.select(*cols)
-
-
-def rename_columns(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
-    return df.withColumnsRenamed(dict(mapping))
-
-
 def segment_predicate(selections: Mapping[str, Sequence | None]) -> Column:
     """AND of one IN-list per column.
 
@@ -55,18 +45,6 @@ def sample_rows(df: DataFrame, n: int, key: str, seed: int) -> DataFrame:
     return df.withColumn("_h", h).orderBy(F.col("_h"), F.col(key)).limit(n).drop("_h")
 
 
-def sort_by_levels(df: DataFrame, col: str, levels: Sequence[str], *then: str) -> DataFrame:
-    """Order by a declared scale, values not on the scale last (then by value)."""
-    pos = level_position(F.col(col), levels)
-    return df.orderBy(pos.asc_nulls_last(), F.col(col), *then)
-
-
-def sort_by_measure(df: DataFrame, measure: str, key: str, ascending: bool = False) -> DataFrame:
-    """Order a summary by a number, ties by ``key`` ascending."""
-    m = F.col(measure).asc() if ascending else F.col(measure).desc()
-    return df.orderBy(m, F.col(key).asc())
-
-
 def rank_by(df: DataFrame, out: str, measure: str, key: str, ascending: bool) -> DataFrame:
     """1-based rank by ``measure`` (ties by ``key`` ascending) on a small summary."""
     m = F.col(measure).asc() if ascending else F.col(measure).desc()

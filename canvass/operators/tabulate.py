@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from canvass.functions.scalar import first_word, level_position, percent, relabel
@@ -26,7 +26,7 @@ def frequency(df: DataFrame, col: str, rank: bool = True) -> DataFrame:
     return rank_by(out, "rank", "n", col, ascending=False) if rank else out
 
 
-def frequency_ordinal(df: DataFrame, col: str, levels: Sequence[str]) -> DataFrame:
+def frequency_ordinal(df: DataFrame, col: str, levels: Sequence[str] | Column) -> DataFrame:
     """Counts per value with its 1-based scale position (null when off-scale)."""
     out = frequency(df, col, rank=False)
     return out.withColumn("position", level_position(F.col(col), levels)).orderBy(
@@ -58,11 +58,11 @@ def crosstab(df: DataFrame, row: str, col: str) -> DataFrame:
     return both.groupBy(row, col).agg(_count())
 
 
-def crosstab_ordinal(df: DataFrame, row: str, col: str, scaled: str, levels: Sequence[str]) -> DataFrame:
-    """:func:`crosstab` with the scale position of ``scaled`` (one of the axes)."""
+def crosstab_ordinal(df: DataFrame, row: str, col: str, scaled: str, levels: Sequence[str] | Column) -> DataFrame:
+    """:func:`crosstab` with the scale position of ``scaled`` (one of the axes), by position (unlisted last), then by the other axis."""
     other = col if scaled == row else row
     out = crosstab(df, row, col).withColumn("position", level_position(F.col(scaled), levels))
-    return out.orderBy(F.col("position").asc_nulls_last(), F.col(scaled), F.col(other))
+    return out.orderBy(F.col("position").asc_nulls_last(), F.col(other), F.col(scaled))
 
 
 def crosstab_share(df: DataFrame, row: str, col: str, dp: int = 1) -> DataFrame:
@@ -80,7 +80,7 @@ def _stack(df: DataFrame, cols: Sequence[str], id_cols: Sequence[str], value: st
     return df.unpivot(list(id_cols), list(cols), "column_name", value)
 
 
-def multiselect_totals(df: DataFrame, prefix: str, labels: Mapping[str, str]) -> DataFrame:
+def multiselect_totals(df: DataFrame, prefix: str, labels: Mapping[str, str] | Column) -> DataFrame:
     """Selections per option of a multi-select family, labelled, fewest first.
 
     One scan computes every option's sum; options nobody chose keep 0.
@@ -91,7 +91,7 @@ def multiselect_totals(df: DataFrame, prefix: str, labels: Mapping[str, str]) ->
     return rank_by(long.select("column_name", "label", "n"), "rank", "n", "column_name", ascending=True)
 
 
-def multiselect_rates(df: DataFrame, by: str, prefix: str, labels: Mapping[str, str]) -> DataFrame:
+def multiselect_rates(df: DataFrame, by: str, prefix: str, labels: Mapping[str, str] | Column) -> DataFrame:
     """% of each group choosing each option (mean of non-null values * 100)."""
     cols = select_prefix(df.columns, prefix)
     rates = (
@@ -170,11 +170,22 @@ def group_mode(df: DataFrame, by: str, cols: Sequence[str]) -> DataFrame:
 
 
 def segment_summary(df: DataFrame, by: str, rate_condition, means: Sequence[str], modes: Sequence[str],
-                    rate_name: str = "rate") -> DataFrame:
-    """One row per non-null group: n, a rate, means and modes, from a single aggregation."""
-    return df.where(F.col(by).isNotNull()).groupBy(by).agg(
-        F.count(F.lit(1)).alias("n"),
-        group_rate_expr(rate_condition, rate_name),
-        *group_mean_exprs(means),
-        *group_mode_exprs(modes),
-    )
+                    rate_name: str = "rate", within=None, first_key: str | None = None) -> DataFrame:
+    """One row per non-null group: n, a rate, means and modes, from a single aggregation.
+
+    With ``within``, only rows that meet this condition count, and groups
+    without any are left out.  ``first_key`` adds the smallest value of that
+    column over all rows of the group, within or not, as ``first_key``.
+    """
+    inside = F.lit(True) if within is None else F.coalesce(within, F.lit(False))
+    values = {c: F.when(inside, F.col(c)) for c in [*means, *modes]}
+    rows = df.where(F.col(by).isNotNull()).select(
+        by, inside.alias("_in"), (inside & rate_condition).alias("_hit"), *[v.alias(f"_v_{c}") for c, v in values.items()],
+        *([F.col(first_key).alias("_key")] if first_key else []))
+    return rows.groupBy(by).agg(
+        F.count_if("_in").alias("n"),
+        (F.try_divide(F.count_if("_hit").cast("double"), F.count_if("_in").cast("double")) * F.lit(100.0)).alias(rate_name),
+        *[F.avg(f"_v_{c}").alias(f"mean_{c}") for c in means],
+        *[F.mode(f"_v_{c}", deterministic=True).alias(f"mode_{c}") for c in modes],
+        *([F.min("_key").alias("first_key")] if first_key else []),
+    ).where("n > 0")

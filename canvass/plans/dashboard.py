@@ -56,8 +56,7 @@ def refresh_dashboard(spark: SparkSession, tables_dir: str, out_dir: str,
     The raw view has a filter of its own, ``raw_selection``.
     """
     folder = os.path.join(out_dir, f"refresh-{uuid.uuid4().hex}")
-    with pinned_survey(spark, tables_dir) as survey:
-        survey.scales, survey.labels(), survey.labels("correlation")
+    with pinned_survey(spark, tables_dir):
 
         def run(name: str) -> tuple[str, int, str]:
             fn = getattr(reports, name)

@@ -27,8 +27,8 @@ from canvass.functions.scalar import first_word, format_value, percent, utc_date
 from canvass.operators import profiling, stats, tabulate
 from canvass.operators.clean import flag_rule
 from canvass.operators.ingest import LATEST_ORDER, accepted_rows, latest_per_key, merge_latest, reject_reason
-from canvass.operators.selection import sample_rows
-from canvass.plans.survey import DEFAULT_SELECTION, Survey, new_output_dir, stored, survey_for
+from canvass.operators.selection import sample_rows, segment_predicate
+from canvass.plans.survey import DEFAULT_SELECTION, Survey, added, new_output_dir, stored, survey_for
 from canvass.schema import (
     ADDON_PREFIX,
     CITY_TIER,
@@ -36,6 +36,7 @@ from canvass.schema import (
     INTENT,
     PERSONA,
     RESPONDENT,
+    STRING_ANSWER_COLUMNS,
     WORKOUT_PREFIX,
 )
 from canvass.sources.tables import read_table
@@ -55,13 +56,14 @@ def _seg(spark: SparkSession, tables_dir: str, selection: Selection) -> tuple[Su
 def ingest_responses(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """Store accepted submissions (tokens nulled, copies collapsed) and set invalid ones aside.
 
-    Writes the tables ``accepted`` and ``quarantine`` to the new ``folder`` and
-    returns the accepted one.
+    The rows go to the tables ``accepted`` and ``quarantine`` in ``folder``, which
+    may hold those of earlier deliveries; returns the accepted ones.  Loading a
+    delivery again adds nothing.
     """
     folder = folder or new_output_dir(spark, "ingest")
     s = survey_for(spark, tables_dir)
-    stored(s.quarantine, f"{folder}/quarantine")
-    return stored(s.accepted, f"{folder}/accepted")
+    added(s.quarantine, f"{folder}/quarantine", "response_id")
+    return added(s.accepted, f"{folder}/accepted", "response_id")
 
 
 def quarantine_responses(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
@@ -107,7 +109,8 @@ def upload_survey_merge(spark: SparkSession, tables_dir: str, folder: str | None
     uploaded = import_uploads(lines).join(upload_times(lines), "upload_id").withColumns(
         {"submitted_at": F.col("uploaded_at"), "received_at": F.col("uploaded_at")}
     ).drop("uploaded_at").withColumn("reason", reject_reason())
-    stored(uploaded.where("reason is not null").select("upload_id", "line_no", "respondent_id", "reason"), f"{folder}/rejected")
+    rejected = uploaded.where("reason is not null").select("upload_id", "line_no", "respondent_id", "reason")
+    added(rejected, f"{folder}/rejected", "upload_id", "line_no")
     both = platform.unionByName(uploaded.where("reason is null").drop("reason"), allowMissingColumns=True)
     order = [*LATEST_ORDER, "upload_id", "line_no"]
     return _upsert(spark, f"{folder}/survey", both, lambda old, new: latest_per_key(old.unionByName(new), order=order))
@@ -115,31 +118,32 @@ def upload_survey_merge(spark: SparkSession, tables_dir: str, folder: str | None
 
 # ---------------------------------------------------------------- streaming
 
-def _run_stream(spark: SparkSession, tables_dir: str, start, read, name: str) -> DataFrame:
+def _run_stream(spark: SparkSession, tables_dir: str, start, read, name: str, folder: str | None) -> DataFrame:
+    """Read all files that are there; a run into the folder of an earlier one goes on where that one stopped."""
     from canvass.sources.tables import table_path
-    root = new_output_dir(spark, name)
+    root = folder or new_output_dir(spark, name)
     q = start(spark, table_path(tables_dir, "responses"), f"{root}/out", f"{root}/checkpoint")
     q.awaitTermination()
     return read(spark, f"{root}/out")
 
 
-def stream_ingest_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_ingest_responses(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """Stream the responses into the accepted store, quarantine and survey table;
     returns the survey table once every available file has been read."""
     from canvass.streaming.ingest_stream import read_survey, start_survey_stream
-    return _run_stream(spark, tables_dir, start_survey_stream, read_survey, "stream-ingest")
+    return _run_stream(spark, tables_dir, start_survey_stream, read_survey, "stream-ingest", folder)
 
 
-def live_intent_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def live_intent_counts(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """Respondents per persona and intent, maintained incrementally from the stream."""
     from canvass.streaming.ingest_stream import read_intent_counts, start_live_intent_counts
-    return _run_stream(spark, tables_dir, start_live_intent_counts, read_intent_counts, "live-counts")
+    return _run_stream(spark, tables_dir, start_live_intent_counts, read_intent_counts, "live-counts", folder)
 
 
-def hourly_submission_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def hourly_submission_counts(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """Accepted on-time submissions per UTC submission hour and collector, from the stream."""
     from canvass.streaming.ingest_stream import read_hourly_counts, start_hourly_counts
-    return _run_stream(spark, tables_dir, start_hourly_counts, read_hourly_counts, "hourly-counts")
+    return _run_stream(spark, tables_dir, start_hourly_counts, read_hourly_counts, "hourly-counts", folder)
 
 
 def live_intent_counts_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -203,7 +207,7 @@ def raw_column_types(spark: SparkSession, tables_dir: str) -> DataFrame:
 def off_scale_answers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored answers of scaled questions that match none of the codebook's levels."""
     s = survey_for(spark, tables_dir)
-    return profiling.off_scale_values(s.survey, s.scales.levels)
+    return profiling.off_scale_values(s.survey, STRING_ANSWER_COLUMNS, s.scales)
 
 
 # ---------------------------------------------------------------- cleaning tab
@@ -231,8 +235,7 @@ def respondent_counts(spark: SparkSession, tables_dir: str, selection: Selection
 
 def missing_before_after(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Nulls per column before and after cleaning (columns with gaps only)."""
-    s = survey_for(spark, tables_dir)
-    return profiling.null_before_after(s.survey, s.clean)
+    return profiling.null_before_after(survey_for(spark, tables_dir).clean_and_before, "before")
 
 
 def noise_by_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -251,7 +254,7 @@ def outliers_by_wtp(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _ordinal(spark, tables_dir, selection, col):
     s, seg = _seg(spark, tables_dir, selection)
-    return tabulate.frequency_ordinal(seg, col, s.scales.of(col))
+    return tabulate.frequency_ordinal(seg, col, F.try_element_at(s.scales, F.lit(col)))
 
 
 def age_distribution(spark: SparkSession, tables_dir: str, selection: Selection = None) -> DataFrame:
@@ -344,7 +347,7 @@ def persona_share(spark: SparkSession, tables_dir: str, selection: Selection = N
 
 def _cross_ordinal(spark, tables_dir, selection, row, col, scaled):
     s, seg = _seg(spark, tables_dir, selection)
-    return tabulate.crosstab_ordinal(seg, row, col, scaled, s.scales.of(scaled))
+    return tabulate.crosstab_ordinal(seg, row, col, scaled, F.try_element_at(s.scales, F.lit(scaled)))
 
 
 def age_by_intent(spark: SparkSession, tables_dir: str, selection: Selection = None) -> DataFrame:
@@ -496,18 +499,15 @@ def persona_summary(spark: SparkSession, tables_dir: str, selection: Selection =
     """Per persona: size, % interested, mean WTP score, efficacy and motivation,
     top barrier and top goal, ordered by first appearance in the clean survey.
 
-    All segment measures come from one aggregation; the order comes from a
-    second, tiny aggregation over the whole clean survey.
+    One aggregation over the clean survey gives both: the measures count
+    segment rows only, the order all rows.
     """
-    from canvass.operators.selection import first_seen_order
-    s, seg = _seg(spark, tables_dir, selection)
     means = ["wtp_score", "q12_self_efficacy_score", "q10_motivation_score"]
     modes = ["q18_biggest_barrier", "q5_fitness_goal"]
-    summary = tabulate.segment_summary(seg, PERSONA, F.col(INTENT) == "Interested", means, modes,
-                                       rate_name="_share")
-    first_seen = first_seen_order(s.clean, PERSONA, RESPONDENT, out="_first")
-    joined = summary.join(first_seen, PERSONA)
-    position = F.row_number().over(Window.orderBy(F.col("_first"), F.col(PERSONA))).cast("int")
+    chosen = segment_predicate(DEFAULT_SELECTION if selection is None else selection)
+    joined = tabulate.segment_summary(survey_for(spark, tables_dir).clean, PERSONA, F.col(INTENT) == "Interested", means, modes,
+                                      rate_name="_share", within=chosen, first_key=RESPONDENT)
+    position = F.row_number().over(Window.orderBy("first_key", PERSONA)).cast("int")
     return joined.select(
         PERSONA,
         position.alias("position"),

@@ -14,8 +14,9 @@ from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from canvass.codebook import INTENT_LEVELS, Scales, load_labels, load_scales
+from canvass.codebook import INTENT_LEVELS, display_labels, scale_positions
 from canvass.operators.clean import clean_survey, income_modes
 from canvass.operators.ingest import (
     accepted_rows,
@@ -25,7 +26,7 @@ from canvass.operators.ingest import (
 )
 from canvass.operators.selection import filter_segments
 from canvass.schema import CITY_TIER, INTENT, PERSONA
-from canvass.sources.tables import read_responses, read_table
+from canvass.sources.tables import exists, read_responses, read_table
 
 # The dashboard's default selection: every persona and city tier (missing
 # included) and the three listed subscription intents.
@@ -62,6 +63,19 @@ def stored(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def added(df: DataFrame, path: str, *keys: str) -> DataFrame:
+    """Add the rows of ``df`` whose keys the table at ``path`` lacks, and return the table.
+
+    Nothing is rewritten, and adding the same rows again changes nothing.
+    """
+    spark = df.sparkSession
+    if exists(spark, path):
+        there = spark.read.schema(df.schema).parquet(path).select(*keys)
+        df = df.join(there, list(keys), "left_anti").select(*df.columns)
+    df.write.mode("append").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 @dataclass
 class Survey:
     """Lazily built stages of the pipeline for one warehouse folder."""
@@ -94,11 +108,12 @@ class Survey:
         return self._memo("survey", lambda: latest_response_per_respondent(accepted_rows(self.raw)))
 
     @property
-    def scales(self) -> Scales:
-        return self._memo("scales", lambda: load_scales(read_table(self.spark, self.tables_dir, "scale_levels")))
+    def scales(self) -> Column:
+        """Positions of the levels of scaled questions, as a lazy map."""
+        return self._memo("scales", lambda: scale_positions(read_table(self.spark, self.tables_dir, "scale_levels")))
 
-    def labels(self, family: str | None = None) -> dict[str, str]:
-        return self._memo(("labels", family), lambda: load_labels(
+    def labels(self, family: str | None = None) -> Column:
+        return self._memo(("labels", family), lambda: display_labels(
             read_table(self.spark, self.tables_dir, "option_labels"), family))
 
     @property
@@ -114,6 +129,12 @@ class Survey:
     def clean(self) -> DataFrame:
         return self._memo("clean", lambda: clean_survey(self.survey, self.scales, self.income_modes))
 
+    @property
+    def clean_and_before(self) -> DataFrame:
+        """The clean survey with each row's values before cleaning in the struct ``before``."""
+        survey = self.survey.withColumn("before", F.struct(*self.survey.columns))
+        return clean_survey(survey, self.scales, self.income_modes)
+
     def segment(self, selection: Mapping[str, Sequence | None] | None = None) -> DataFrame:
         sel = DEFAULT_SELECTION if selection is None else selection
         return filter_segments(self.clean, sel)

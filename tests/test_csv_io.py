@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from canvass.plans import reports
-from canvass.sources.csv_io import read_csv, write_csv
+from canvass.sources.csv_io import column_types, read_csv, read_text, write_csv
 from tests.oracle import rows_of
 
 
@@ -39,7 +39,7 @@ def test_null_tokens_on_read(spark, scratch):
     os.makedirs(path)
     with open(os.path.join(path, "a.csv"), "w") as f:
         f.write("a,b\nNA,1\n#N/A,2\nok,3\n")
-    df = read_csv(spark, path, spark.createDataFrame([], "a string, b int").schema, null_tokens=True)
+    df = read_csv(spark, path, spark.createDataFrame([], "a string, b int").schema, missing_tokens=True)
     assert sorted(rows_of(df), key=lambda r: r[1]) == [(None, 1), (None, 2), ("ok", 3)]
 
 
@@ -57,5 +57,23 @@ def test_gaps_in_integer_columns(spark, scratch):
     """A made-up file as other tools write it: NA for missing values, and 1.0 in integer columns with gaps."""
     with open(f"{scratch}/in.csv", "w") as f:
         f.write('id,flag,answer\n1,1.0,Metro \n2,NA,"NA"\n3,0.0,"a, ""b""\nc"\n4,,0\n')
-    found = read_csv(spark, f"{scratch}/in.csv", T.StructType.fromDDL("id long, flag int, answer string"), null_tokens=True)
+    found = read_csv(spark, f"{scratch}/in.csv", T.StructType.fromDDL("id long, flag int, answer string"), missing_tokens=True)
     assert sorted(map(tuple, found.collect())) == [(1, 1, "Metro "), (2, None, None), (3, 0, 'a, "b"\nc'), (4, None, "0")]
+
+
+def test_types_follow_from_all_values(spark, scratch):
+    """A made-up file in two parts: only one value of `mixed` is text, and `long` has more digits than an integer holds."""
+    head = "id,gap,price,mixed,none,long,text.x\n"
+    with open(f"{scratch}/a.csv", "w") as f:
+        f.write(head + '1,NA,3,7,,1,"a\nb"\n-2,1.0,2.5,8.0,null,2,7\n')
+    with open(f"{scratch}/b.csv", "w") as f:
+        f.write(head + '"3",0.0,1e3,x,NaN,123456789012345678901,\n')
+    found = {r["column_name"]: tuple(r)[1:] for r in column_types(read_text(spark, scratch)).collect()}
+    assert found == {
+        "id": (1, "bigint", 3, 0), "gap": (2, "bigint", 2, 1), "price": (3, "double", 3, 0), "mixed": (4, "string", 3, 0),
+        "none": (5, "double", 0, 3), "long": (6, "string", 3, 0), "text.x": (7, "string", 2, 1),
+    }
+    table = read_csv(spark, scratch)
+    assert [t for _, t in table.dtypes] == ["bigint", "bigint", "double", "string", "double", "string", "string"]
+    assert sorted(map(tuple, table.collect())) == [
+        (-2, 1, 2.5, "8.0", None, "2", "7"), (1, None, 3.0, "7", None, "1", "a\nb"), (3, 0, 1000.0, "x", None, "123456789012345678901", None)]

@@ -5,7 +5,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from canvass.codebook import Scales
+from canvass.codebook import scale_positions
 from canvass.functions.scalar import first_word, percent
 from canvass.operators import profiling, stats, tabulate
 from canvass.operators.clean import encode_ordinal, encode_target, impute_group_mode
@@ -35,7 +35,8 @@ def test_unanswered_and_null_tier_get_fallback(spark):
 def test_scores_and_target(spark):
     df = _df(spark, [("0", "Interested"), ("5000+", "Maybe"), ("other", None), (None, "Undecided")],
              "spend string, intent string")
-    scales = Scales({"spend": ["0", "1-500", "501-1500", "1501-3000", "3001-5000", "5000+"]})
+    levels = ["0", "1-500", "501-1500", "1501-3000", "3001-5000", "5000+"]
+    scales = scale_positions(_df(spark, [("spend", v, i) for i, v in enumerate(levels, 1)], "question string, level string, position int"))
     out = encode_target(encode_ordinal(df, {"s": "spend"}, scales), "intent", "t",
                         {"Not Interested": 0, "Undecided": 1, "Interested": 2})
     assert [(r.s, r.t) for r in out.collect()] == [(1, 2), (6, None), (0, None), (0, 1)]
@@ -186,13 +187,31 @@ def test_clean_keeps_rows_and_fills_gaps(spark, data_root):
     assert math.isclose(clean.agg(F.min("health_condition_count")).first()[0], 0)
 
 
-def test_incremental_merge_equals_full_merge(spark, data_root):
-    from canvass.operators.ingest import accepted_rows, latest_response_per_respondent, merge_latest_incremental
-    acc = accepted_rows(read_responses(spark, f"{data_root}/odd"))
-    a, b = acc.randomSplit([0.7, 0.3], seed=11)
-    full = latest_response_per_respondent(acc)
-    for bound in (1_000_000, 0):
-        inc = merge_latest_incremental(latest_response_per_respondent(a), b, max_broadcast_rows=bound)
-        key = ["respondent_id", "response_id"]
-        assert sorted(tuple(r) for r in inc.select(*key).collect()) == \
-            sorted(tuple(r) for r in full.select(*key).collect())
+def test_unlisted_answers_come_last_by_the_other_column(spark):
+    df = _df(spark, [("z", "a"), ("y", "b"), ("x", "b"), ("low", "b"), ("top", "a"), ("low", "a")], "scale string, other string")
+    for levels in (["low", "top"], F.create_map(F.lit("low"), F.lit(1), F.lit("top"), F.lit(2))):
+        got = [tuple(r) for r in tabulate.crosstab_ordinal(df, "scale", "other", "scale", levels).collect()]
+        assert got == [("low", "a", 1, 1), ("low", "b", 1, 1), ("top", "a", 1, 2), ("z", "a", 1, None), ("x", "b", 1, None), ("y", "b", 1, None)]
+
+
+def test_summary_of_a_segment_ordered_by_all_rows(spark):
+    # Persona a: the segment holds ids 5 and 7; its first row, 1, lies outside. c has no segment row.
+    rows = [("a", 1, 9, "x", False), ("a", 5, 2, "y", True), ("a", 7, None, "x", True), ("b", 3, 4, None, True), ("c", 2, 1, "x", False), (None, 0, 1, "x", True)]
+    df = _df(spark, rows, "p string, id long, v int, m string, inside boolean")
+    got = tabulate.segment_summary(df, "p", F.col("v") == 2, ["v"], ["m"], within=F.col("inside"), first_key="id")
+    assert sorted(map(tuple, got.collect())) == [("a", 2, 50.0, 2.0, "x", 1), ("b", 1, 0.0, 4.0, None, 3)]
+
+
+def test_gaps_before_and_after_in_one_table(spark):
+    df = _df(spark, [(1, None, None), (None, None, "b"), (2, 3, None)], "x int, y int, z string")
+    fixed = df.withColumn("was", F.struct("*")).withColumn("x", F.coalesce("x", F.lit(0)))
+    got = sorted(tuple(r) for r in profiling.null_before_after(fixed, "was").collect())
+    assert got == [("after", "y", 2, 1), ("after", "z", 2, 2), ("before", "x", 1, 3), ("before", "y", 2, 1), ("before", "z", 2, 2)]
+
+
+@pytest.mark.parametrize("report", ["persona_summary", "missing_before_after", "age_distribution"])
+def test_one_scan_of_the_responses(spark, data_root, report):
+    from canvass.plans import reports
+    df = getattr(reports, report)(spark, f"{data_root}/sf0.001")
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("responses.parquet") == 1

@@ -30,11 +30,20 @@ def test_merging_a_batch_again_or_after_another_changes_nothing(spark, data_root
 def test_newest_answers_count_whichever_way_they_came(spark, data_root, scratch):
     tables = f"{data_root}/sf0.001"
     merged = reports.upload_survey_merge(spark, tables, scratch + "/new")
-    again = reports.upload_survey_merge(spark, tables, scratch + "/other")
-    assert same(merged, again)
+    rejected = spark.read.parquet(scratch + "/new/rejected").count()
+    for folder in ("/new", "/other"):
+        assert same(merged, reports.upload_survey_merge(spark, tables, scratch + folder))
+        assert spark.read.parquet(scratch + folder + "/rejected").count() == rejected
     survey = reports.latest_response_per_respondent(spark, tables)
     assert merged.count() == merged.select("respondent_id").distinct().count()
     assert survey.join(merged, "respondent_id", "left_anti").isEmpty()
     both = survey.alias("s").join(merged.alias("m"), "respondent_id")
     assert both.where("m.submitted_at < s.submitted_at").isEmpty()
     assert not merged.where("upload_id is not null").isEmpty()
+
+
+def test_loading_deliveries_again_adds_nothing(spark, data_root, scratch):
+    once = reports.ingest_responses(spark, f"{data_root}/odd", scratch + "/t").count()
+    both = reports.ingest_responses(spark, f"{data_root}/sf0.001", scratch + "/t").count()
+    again = reports.ingest_responses(spark, f"{data_root}/odd", scratch + "/t")
+    assert once < both == again.count() == again.select("response_id").distinct().count()

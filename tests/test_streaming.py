@@ -68,8 +68,10 @@ def test_stream_equals_batch(spark, data_root, staged, job, tmp_path):
         for f in chunk:
             shutil.copy(f, source)
         _run(start, spark, source, out, ckpt)
-        if chunk is files[:2]:
+        if len(os.listdir(source)) == 2:
             _drop_last_commit(ckpt)
+        if job == "survey" and len(os.listdir(source)) < len(files):
+            st.compact_survey(spark, out)
     got = read(spark, out)
     want = batch(spark, f"{data_root}/odd")
     assert rows_of(got, want.columns) == rows_of(want)
@@ -89,3 +91,10 @@ def test_quarantine_exactly_once(spark, data_root, staged, tmp_path):
     accepted = st.read_accepted(spark, out)
     assert accepted.count() == accepted.select("response_id").distinct().count()
     assert rows_of(accepted) == rows_of(reports.ingest_responses(spark, f"{data_root}/odd"))
+
+
+@pytest.mark.parametrize("job", ["stream_ingest_responses", "live_intent_counts", "hourly_submission_counts"])
+def test_a_second_run_goes_on_where_the_first_stopped(spark, data_root, tmp_path, job):
+    run = lambda: getattr(reports, job)(spark, f"{data_root}/sf0.001", str(tmp_path / "job"))
+    first, batches = rows_of(run()), len(os.listdir(tmp_path / "job/checkpoint/commits"))
+    assert rows_of(run()) == first and len(os.listdir(tmp_path / "job/checkpoint/commits")) == batches

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from canvass.llm.common import stored, whole_text
+from canvass.llm.common import stored, whole_text, written
 
 #: Strings in a cell of the middle size.
 CELL_WIDTH = 16
@@ -161,7 +161,7 @@ def repeated_ranges(docs: DataFrame, length: int = 400) -> DataFrame:
                 np.append((start + size)[chosen], last), np.arange(len(chosen) + len(first)) >= len(chosen),
             ]
 
-        found = stored(_scan(docs, length, "core long, content long, first long, last long, known boolean", cells))
+        found = written(_scan(docs, length, "core long, content long, first long, last long, known boolean", cells), "cells")
         known, found = found.where("known").select("doc_id", "mark", "first", "last"), found.where("not known")
         groups = found.groupBy("core").agg(F.count(F.lit(1)).alias("n"), (F.min("content") == F.max("content")).alias("alike"))
         groups = stored(groups.where("n > 1").select("core", "alike"))

@@ -108,3 +108,33 @@ def capped_means(df: DataFrame, by: str, score: str, outlier: str, cap_percent:
         F.first("cap").alias("cap"),
         (F.sum(F.col("n") * F.least(score, "cap")) / F.sum("n")).alias("mean_winsorised"),
     )
+
+
+def price_demand(df: DataFrame, payable: Mapping[int, Sequence[str]], answer: str, buys: Column,
+                 group: str, shares: Mapping[str, float]) -> DataFrame:
+    """Who can and who would pay each price, per group and in the whole population.
+
+    ``payable`` maps each price to the values of ``answer`` that allow it;
+    ``buys`` tells who would buy at a price they can pay.  Groups are weighted
+    to their population ``shares`` as in :func:`weighted_shares`.  Columns:
+    price, ``group`` (null for everybody), respondents, can_pay_pct, buyer_pct, revenue_per_1000.
+    """
+    can = {p: F.col(answer).isin(list(values)) for p, values in payable.items()}
+    people = df.where(F.col(group).isin(list(shares))).groupBy(group).agg(
+        F.count(F.lit(1)).alias("n"),
+        *[F.count_if(c).alias(f"can_{p}") for p, c in can.items()],
+        *[F.count_if(c & buys).alias(f"buy_{p}") for p, c in can.items()],
+    )
+    share = F.element_at(F.create_map(*[F.lit(x) for pair in shares.items() for x in pair]), F.col(group))
+    weighed = people.withColumn("share", share)
+    # All prices are summed side by side, in one order, so that rounding never makes a dearer price look more popular.
+    part = lambda c: F.sum(F.col(c) / F.col("n") * F.col("share")).alias(c)
+    totals = weighed.rollup(group).agg(
+        F.sum("n").alias("respondents"), F.sum("share").alias("weight"), *[part(f"{k}_{p}") for p in payable for k in ("can", "buy")])
+    rows = F.array(*[
+        F.struct(F.lit(p).cast("int").alias("price"), percent(f"can_{p}", "weight").alias("can_pay_pct"),
+                 percent(f"buy_{p}", "weight").alias("buyer_pct"))
+        for p in payable
+    ])
+    return totals.select(group, "respondents", F.inline(rows)).select(
+        "price", group, "respondents", "can_pay_pct", "buyer_pct", (F.col("price") * F.col("buyer_pct") * 10).alias("revenue_per_1000"))

@@ -4,7 +4,8 @@ Some vectors serve as pivots, and every vector belongs to the cell of its
 nearest pivot. A cell's summary (its pivot and its radius) bounds the score any
 of its vectors can reach with a query. The scores with the pivots themselves
 show what the query reaches at least. A query is sent only to cells whose bound
-is not below that; each cell is then solved locally.
+is not below that; each cell is then solved locally. Queries travel in groups
+from neighbouring cells, and a cell's vectors go only to the groups that need them.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from canvass.llm.common import stored
+from canvass.llm.common import small_side, stored
 
 #: Vectors of a cell that are searched together, and queries that are searched for together.
 BLOCK_ROWS = 8192
@@ -51,6 +52,39 @@ def best(scores: np.ndarray, ids: np.ndarray, k: int) -> tuple[np.ndarray, np.nd
     return row, order[column]
 
 
+def worth_visiting(x: np.ndarray, centre: np.ndarray, radius: np.ndarray, itself: np.ndarray, k: int) -> np.ndarray:
+    """For each query `x` and each cell, whether the cell may hold one of the query's k best.
+
+    A vector within `radius` of the pivot scores at most what the pivot does,
+    plus the query's length times the radius. The k-th best pivot other than
+    the query `itself` is what a vector has to reach. Empty cells have radius -1.
+    """
+    reached = x @ centre.T
+    bound = reached + np.sqrt((x * x).sum(1))[:, None] * radius
+    others = np.where(itself, -np.inf, reached)
+    least = np.sort(others, axis=1)[:, -k, None] if len(centre) >= k else np.full((len(x), 1), -np.inf)
+    return (radius >= 0) & ((bound + 1e-9 * (1 + np.abs(bound)) >= least) | np.isinf(least))
+
+
+def query_parts(centre: np.ndarray, asking: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
+    """Groups of about `most` queries: the first group of each cell's queries, and over how many they are spread.
+
+    `asking` counts the queries of each cell. Cells that share a group are
+    neighbours, as each is followed by the nearest one left.
+    """
+    first, spread = np.zeros(len(asking), np.int64), np.maximum(1, -(-asking // most))
+    left, cell, part, held = set(range(len(asking))), 0, 0, 0
+    while left:
+        left.remove(cell)
+        if held and held + asking[cell] > most:
+            part, held = part + 1, 0
+        first[cell], held = part, held + asking[cell]
+        if spread[cell] > 1:
+            part, held = part + int(spread[cell]), 0
+        cell = min(left, key=lambda c: ((centre[c] - centre[cell]) ** 2).sum(), default=0)
+    return first, spread
+
+
 def nearest(
     vectors: DataFrame, is_query: Column, k: int = 5, scale: int = 256, pivots: int = 32,
     id_col: str = "vec_id", vector_col: str = "embedding",
@@ -98,37 +132,35 @@ def nearest(
             )
 
     placed = stored(points.mapInArrow(place, "row long, id long, asks boolean, x binary, cell int, away double"))
-    summary = placed.groupBy("cell").agg(F.count(F.lit(1)).alias("n"), F.max("away").alias("radius")).collect()
-    radius, blocks = np.full(len(centre), -1.0), np.ones(len(centre), np.int64)
+    summary = placed.groupBy("cell").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if("asks").alias("asking"), F.max("away").alias("radius")
+    ).collect()
+    radius, blocks, asking = np.full(len(centre), -1.0), np.ones(len(centre), np.int64), np.zeros(len(centre), np.int64)
     for r in summary:
-        radius[r["cell"]], blocks[r["cell"]] = r["radius"], -(-r["n"] // BLOCK_ROWS)
-    parts = max(1, -(-placed.where("asks").count() // QUERY_ROWS))
+        radius[r["cell"]], blocks[r["cell"]], asking[r["cell"]] = r["radius"], -(-r["n"] // BLOCK_ROWS), r["asking"]
+    first_part, own_parts = query_parts(centre, asking, QUERY_ROWS)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             x = _matrix(batch.column("x"), width)
-            row = batch.column("row").to_numpy()
-            reached = x @ centre.T
-            bound = reached + np.sqrt((x * x).sum(1))[:, None] * radius
-            others = np.where(row[:, None] == centre_row, -np.inf, reached)
-            least = np.sort(others, axis=1)[:, -k] if len(centre) >= k else np.full(len(x), -np.inf)
-            slack = 1e-9 * (1 + np.abs(bound))
-            query, cell = np.nonzero((radius >= 0) & ((bound + slack >= least[:, None]) | np.isinf(least)[:, None]))
+            row, home = batch.column("row").to_numpy(), batch.column("cell").to_numpy()
+            part = first_part[home] + row % own_parts[home]
+            query, cell = np.nonzero(worth_visiting(x, centre, radius, row[:, None] == centre_row, k))
             copies = blocks[cell]
             block = np.arange(copies.sum()) - np.repeat(np.cumsum(copies) - copies, copies)
             query, cell = np.repeat(query, copies), np.repeat(cell, copies)
             yield pa.RecordBatch.from_arrays(
                 [*(batch.column(c).take(pa.array(query)) for c in ("row", "id", "x")),
-                 pa.array(cell, pa.int32()), pa.array(block, pa.int64()), pa.array(row[query] % parts, pa.int64())],
+                 pa.array(cell, pa.int32()), pa.array(block, pa.int64()), pa.array(part[query], pa.int64())],
                 names=["row", "id", "x", "cell", "block", "part"],
             )
 
     where = "row long, id long, x binary, cell int, block long, part long"
-    asked = placed.where("asks").select("row", "id", "x").mapInArrow(send, where)
+    asked = stored(placed.where("asks").select("row", "id", "x", "cell").mapInArrow(send, where))
     salt = F.pmod(F.xxhash64("row"), F.element_at(F.lit(blocks.tolist()), F.col("cell") + 1))
-    data = placed.select(
-        "row", "id", "x", "cell", salt.alias("block"), F.explode(F.sequence(F.lit(0), F.lit(parts - 1)).cast("array<long>")).alias("part")
-    )
+    needed = stored(asked.select(F.col("cell").alias("of"), F.col("part").alias("to")).distinct())
+    data = placed.select("row", "id", "x", "cell", salt.alias("block")).join(small_side(needed), F.col("cell") == F.col("of"))
+    data = data.select("row", "id", "x", "cell", "block", F.col("to").alias("part"))
 
     def solve(found: pa.Table, queries: pa.Table) -> pa.Table:
         out = [[], [], [], []]

@@ -9,6 +9,8 @@ like a key or a password.
 from __future__ import annotations
 
 import math
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,11 +36,12 @@ def spans(text: Column, kind: str, order: int, pattern: str, keep=None) -> Colum
     """Array of (start, order, end, kind, match): non-overlapping matches from the left, in code points.
 
     Matches are fenced with a mark and the text is split there, so the places
-    follow from the lengths of the parts. `text` must not hold the mark.
+    follow from the lengths of the parts. `text` must not hold the mark. The
+    parts are placed in blocks first and then within each block, since adding
+    to an array copies it.
     """
-    parts = F.split(F.regexp_replace(text, pattern, f"{MARK}$0{MARK}"), MARK)
-    empty = F.expr("cast(array() as array<struct<start:int,order:int,end:int,kind:string,match:string>>)")
-    start = F.struct(F.lit(0).alias("at"), F.lit(False).alias("inside"), empty.alias("found"))
+    none = F.expr("cast(array() as array<struct<start:int,order:int,end:int,kind:string,match:string>>)")
+    no_blocks = F.expr("cast(array() as array<struct<at:int,parts:array<string>>>)")
 
     def step(state: Column, part: Column) -> Column:
         end = state["at"] + F.char_length(part)
@@ -49,7 +52,31 @@ def spans(text: Column, kind: str, order: int, pattern: str, keep=None) -> Colum
         found = F.when(wanted, F.concat(state["found"], F.array(span))).otherwise(state["found"])
         return F.struct(end.alias("at"), (~state["inside"]).alias("inside"), found.alias("found"))
 
-    return F.when(text.rlike(pattern), F.aggregate(parts, start, step, lambda s: s["found"])).otherwise(empty)
+    def next_block(state: Column, parts: Column) -> Column:
+        block = F.struct(state["at"].alias("at"), parts.alias("parts"))
+        end = state["at"] + F.char_length(F.array_join(parts, ""))
+        return F.struct(end.alias("at"), F.concat(state["blocks"], F.array(block)).alias("blocks"))
+
+    def found_in(parts: Column) -> Column:
+        # An even number of parts, so that every block starts outside a match.
+        width = (F.ceil(F.sqrt(F.size(parts)) / 2) * 2).cast("int")
+        blocks = F.transform(F.sequence(F.lit(1), F.size(parts), width), lambda i: F.slice(parts, i, width))
+        placed = F.aggregate(blocks, F.struct(F.lit(0).alias("at"), no_blocks.alias("blocks")), next_block, lambda s: s["blocks"])
+        start = lambda block: F.struct(block["at"].alias("at"), F.lit(False).alias("inside"), none.alias("found"))
+        return F.flatten(F.transform(placed, lambda b: F.aggregate(b["parts"], start(b), step, lambda s: s["found"])))
+
+    fenced = F.split(F.regexp_replace(text, pattern, f"{MARK}$0{MARK}"), MARK)
+    # The one-element array has the text split once, not once for each part.
+    return F.when(text.rlike(pattern), F.flatten(F.transform(F.array(fenced), found_in))).otherwise(none)
+
+
+def _overlaps(token: Column, kind: str) -> Column:
+    """Whether a token overlaps a span of `kind`. These are disjoint and in order, so the last one that starts before the token's end decides."""
+    before = F.aggregate(
+        F.array(*[F.lit(1 << b) for b in range(30, -1, -1)]), F.lit(0),
+        lambda n, more: F.when(F.get(F.col(kind), n + (more - 1))["start"] < token["end"], n + more).otherwise(n),
+    )
+    return F.coalesce(F.get(F.col(kind), before - 1)["end"] > token["start"], F.lit(False))
 
 
 def _pairs(token: Column) -> Column:
@@ -122,7 +149,6 @@ def find_secrets(docs: DataFrame, ratios: list[float] | None = None, least: floa
     known = [spans(text, kind, i, *rule).alias(kind) for i, (kind, rule) in enumerate(PATTERNS.items())]
     tokens = spans(text, "random", len(PATTERNS), TOKEN).alias("tokens")
     found = docs.select("doc_id", F.translate(whole_text(), MARK, STAND_IN).alias("text")).select("doc_id", *known, tokens)
-    found = found.select("doc_id", "tokens", F.concat(*PATTERNS).alias("known"))
-    overlaps = lambda t: F.exists("known", lambda s: (s["start"] < t["end"]) & (s["end"] > t["start"]))
-    random = F.filter("tokens", lambda t: ~overlaps(t) & (randomness(t["match"], ratios) >= least))
-    return found.select("doc_id", F.array_sort(F.concat("known", random)).alias("secrets"))
+    free = lambda t: reduce(and_, [~_overlaps(t, kind) for kind in PATTERNS])
+    random = F.filter("tokens", lambda t: free(t) & (randomness(t["match"], ratios) >= least))
+    return found.select("doc_id", F.array_sort(F.concat(*PATTERNS, random)).alias("secrets"))

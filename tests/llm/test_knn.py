@@ -1,6 +1,7 @@
 import math
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -34,6 +35,24 @@ def test_nearest_equals_comparing_with_all(spark, monkeypatch, block_rows):
     assert sorted(map(tuple, found.collect())) == brute_force(rows, lambda i: i % 10 == 0, 5)
 
 
+def test_queries_skip_cells_that_cannot_hold_their_best():
+    # Four tight clusters in different directions, five pivots in each.
+    rng = np.random.default_rng(3)
+    corners = np.repeat(np.eye(4) * 1000, 5, axis=0)
+    centre = corners + rng.normal(0, 5, corners.shape)
+    queries = np.eye(4) * 1000
+    visits = knn.worth_visiting(queries, centre, np.full(20, 30.0), np.zeros((4, 20), bool), 5)
+    assert (visits == (np.repeat(np.arange(4), 5) == np.arange(4)[:, None])).all()
+
+
+def test_groups_of_queries_are_of_limited_size():
+    centre = np.array([[0.0], [10.0], [1.0], [11.0], [2.0]])
+    first, spread = knn.query_parts(centre, np.array([3, 4, 3, 25, 5]), 10)
+    # From 0 by way of 1, 2 and 10 to 11, whose 25 queries need three groups.
+    assert spread.tolist() == [1, 1, 1, 3, 1]
+    assert first.tolist() == [0, 1, 0, 2, 1]
+
+
 def test_few_or_no_vectors(spark):
     schema = "vec_id long, embedding array<float>"
     assert knn.nearest(spark.createDataFrame([], schema), F.lit(True)).count() == 0

@@ -24,8 +24,9 @@ from canvass.llm.common import small_side, stored, whole_text
 BUCKETS = 1 << 15
 #: A text speaks as loudly as this many independent trigrams at most.
 TEXT_WEIGHT = 60
-HIDDEN = re.compile(r"(?is)<!--.*?-->|<(script|style)\b.*?</\1\s*>|<[^>]*>")
-DECLARED = r"""(?i)<html\b[^>]*?\slang\s*=\s*["']?([a-z]{2,3})\b"""
+#: Comments, scripts, styles and tags. One that is never closed reaches to the end of the page, so each character is read once.
+HIDDEN = re.compile(r"(?is)<!--.*?(?:-->|\Z)|<(script|style)\b.*?(?:</\1\s*>|\Z)|<[a-z/!?][^>]*(?:>|\Z)")
+DECLARED = r"""(?i)<html\b[^<>]*?\slang\s*=\s*["']?([a-z]{2,3})\b"""
 
 
 def trigrams(text: str) -> np.ndarray:

@@ -1,3 +1,5 @@
+import time
+
 from canvass.llm import jobs, language
 
 SCHEMA = "page_id long, url string, html string, host string"
@@ -29,6 +31,19 @@ def test_evidence_decides_where_the_text_is_silent(spark):
     assert by_id[200]["host"] == "a.beispiel.de" and by_id[200]["suffix"] == "de" and by_id[204]["host"] == ""
 
 
+def test_markup_is_told_from_text():
+    shown = lambda html: language.HIDDEN.sub(" ", html).split()
+    assert shown('a<p class="x">b</p><!-- c --><SCRIPT>d < e</script >f<style>g') == ["a", "b", "f"]
+    assert shown("5 < 6 and <3 <!doctype html>x<br") == ["5", "<", "6", "and", "<3", "x"]
+
+
+def test_time_grows_with_a_page_of_open_markup():
+    for part in ("<!-- ", "<script ", "<a ", "< ", "</style "):
+        begun = time.monotonic()
+        language.HIDDEN.sub(" ", part * 200_000)
+        assert time.monotonic() - begun < 5
+
+
 def test_empty_tables(spark):
     model = language.train(spark.createDataFrame([], "doc_id long, text string, lang string"))
     assert language.identify(spark.createDataFrame([], SCHEMA), model).count() == 0

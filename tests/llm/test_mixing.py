@@ -1,4 +1,8 @@
 import math
+import struct
+from collections import Counter
+
+import xxhash
 
 from canvass.llm.mixing import mix, poisson_table, repetition_rates
 from pyspark.sql import functions as F
@@ -45,3 +49,40 @@ def test_default_weight_and_odd_rows(spark):
     assert math.isclose(rates["s"]["target_share"], 2 / (2 + math.sqrt(2)))
     mix(spark.createDataFrame(rows, SCHEMA)).collect()
     assert mix(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def times_taken(doc_id, text, rate, seed):
+    """How often a document is taken: the Poisson quantile of its own random number, added up over parts of mean 16 at most."""
+    signed = lambda h: struct.pack("<Q", h)
+    mark = xxhash.xxh64_intdigest(text.encode(), 42)
+    parts = math.ceil(rate / 16)
+    total = 0
+    for part in range(1, parts + 1):
+        h = xxhash.xxh64_intdigest(struct.pack("<q", doc_id), 42)
+        for value in (signed(mark), struct.pack("<i", seed), struct.pack("<i", part)):
+            h = xxhash.xxh64_intdigest(value, h)
+        chance, k = (h >> 11) / 2**53, 0
+        p = below = math.exp(-rate / parts)
+        while below <= chance:
+            k += 1
+            p *= rate / parts / k
+            below += p
+        total += k
+    return total
+
+
+def test_every_document_is_taken_as_often_as_a_plain_count_says(spark):
+    rows = [(i, "word " * (i % 7 + 1), "big" if i % 5 else "small", i) for i in range(600)]
+    rows += [(9000, "x" * 50, None, 1), (9000, "y" * 50, None, 1), (9001, "é" * 50, "tiny", 1)]
+    chars = Counter()
+    for _, text, source, _ in rows:
+        chars[source] += len(text)
+    for weights, seed in ((None, 3), ({"big": 10, None: 5, "tiny": 2}, 4)):
+        weight = {s: math.sqrt(n) if weights is None else weights.get(s, 0) for s, n in chars.items()}
+        total = sum(n for s, n in chars.items() if weight[s])
+        rate = {s: weight[s] / sum(weight.values()) * total / n for s, n in chars.items()}
+        expected = {(i, t): n for i, t, s, _ in rows if rate[s] and (n := times_taken(i, t, rate[s], seed))}
+        taken = mix(spark.createDataFrame(rows, SCHEMA), weights, seed).select("doc_id", "text", "copy_").collect()
+        assert Counter((r["doc_id"], r["text"]) for r in taken) == expected
+        assert {tuple(r) for r in taken} == {(*key, k) for key, n in expected.items() for k in range(n)}
+        assert len(expected) > 100 and (weights is None or max(rate.values()) > 16)

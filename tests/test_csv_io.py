@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from canvass.plans import reports
+from canvass.sources import csv_io
 from canvass.sources.csv_io import column_types, read_csv, read_text, write_csv
 from tests.oracle import rows_of
 
@@ -77,3 +78,10 @@ def test_types_follow_from_all_values(spark, scratch):
     assert [t for _, t in table.dtypes] == ["bigint", "bigint", "double", "string", "double", "string", "string"]
     assert sorted(map(tuple, table.collect())) == [
         (-2, 1, 2.5, "8.0", None, "2", "7"), (1, None, 3.0, "7", None, "1", "a\nb"), (3, 0, 1000.0, "x", None, "123456789012345678901", None)]
+
+
+def test_files_are_small_enough_for_one_task(spark, scratch, monkeypatch):
+    monkeypatch.setattr(csv_io, "ROWS_PER_FILE", 10)
+    write_csv(spark.range(25).coalesce(1), f"{scratch}/parts")
+    sizes = read_text(spark, f"{scratch}/parts").groupBy(F.input_file_name()).count()
+    assert sorted(r["count"] for r in sizes.collect()) == [5, 10, 10]

@@ -9,7 +9,7 @@ from canvass.codebook import scale_positions
 from canvass.functions.scalar import first_word, percent
 from canvass.operators import profiling, stats, tabulate
 from canvass.operators.clean import encode_ordinal, encode_target, impute_group_mode
-from canvass.operators.ingest import merge_latest, null_missing_tokens, reject_reason
+from canvass.operators.ingest import latest_whole_rows, may_repeat, merge_latest, null_missing_tokens, reject_reason
 from canvass.operators.selection import filter_segments, sample_rows, top_k
 from canvass.sources.tables import read_responses
 
@@ -215,3 +215,15 @@ def test_one_scan_of_the_responses(spark, data_root, report):
     df = getattr(reports, report)(spark, f"{data_root}/sf0.001")
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert plan.count("responses.parquet") == 1
+
+
+def test_only_rows_whose_key_may_repeat_are_sorted(spark):
+    rows = spark.range(3000).selectExpr("if(id < 2900, id, id - 50) key", "id n").union(spark.sql("select null, 1L union all select null, 2L"))
+    marked = rows.select("key", "n", may_repeat(rows, "key").alias("several")).collect()
+    repeated = {r["key"] for r in marked if r["several"]}
+    assert repeated >= {None, *range(2850, 2900)} and len(repeated) < 100
+    latest = {r["key"]: r["n"] for r in latest_whole_rows(rows, "key", ["n"]).collect()}
+    expected = {}
+    for r in marked:
+        expected[r["key"]] = max(r["n"], expected.get(r["key"], -1))
+    assert latest == expected and latest_whole_rows(rows, "key", ["n"]).count() == len(expected)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from canvass.operators.inference import price_demand
 from canvass.operators.keywords import telling_words
-from canvass.operators.lookalikes import similar_pairs
+from canvass.operators.lookalikes import similar_pairs, similar_rows
 from canvass.operators.release import mark_small_groups
 from canvass.plans import analyses
 from canvass.plans.survey import Survey
@@ -31,6 +31,23 @@ def test_similar_pairs_equal_comparing_all_rows(spark, together):
     assert len(expected) > 20 and sorted(map(tuple, found.collect())) == expected
 
 
+def test_copies_are_paired_with_all_rows_but_compared_once(spark):
+    # Two answers apart, one of them null, and a row with too few answers to equal its own copy.
+    kinds = [["a", "b", "c", None], ["a", "b", "c", "d"], ["a", "b", None, "c"], ["x", None, None, "y"]]
+    rows = [kinds[i % 4] for i in range(24)]
+    df = spark.createDataFrame([(i, f"r{i}", *r) for i, r in enumerate(rows)], "id long, tag string, p string, q string, r string, s string")
+    stored = []
+    keep = lambda kept: stored.append(kept) or kept
+    found = similar_rows(df, "id", ["p", "q", "r", "s"], 3, 1, keep).select("a.id", F.col("b.tag"), "n_equal").collect()
+    expected = []
+    for (i, x), (j, y) in itertools.combinations(enumerate(rows), 2):
+        equal = sum(p == q and p is not None for p, q in zip(x, y))
+        if equal >= 3:
+            expected.append((i, f"r{j}", equal))
+    assert sorted(map(tuple, found)) == sorted(expected)
+    assert max(kept.count() for kept in stored if "g0" in kept.columns) == 4
+
+
 def test_interviews_with_few_differences_are_paired(spark, data_root):
     survey = Survey(spark, f"{data_root}/odd").survey.collect()
     answers = [c for c in survey[0].asDict() if c.startswith("q")]

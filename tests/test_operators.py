@@ -11,6 +11,7 @@ from canvass.operators import profiling, stats, tabulate
 from canvass.operators.clean import encode_ordinal, encode_target, impute_group_mode
 from canvass.operators.ingest import latest_whole_rows, may_repeat, merge_latest, null_missing_tokens, reject_reason
 from canvass.operators.selection import filter_segments, sample_rows, top_k
+from canvass.plans import analyses, reports
 from canvass.sources.tables import read_responses
 
 
@@ -209,6 +210,17 @@ def test_gaps_before_and_after_in_one_table(spark):
     assert got == [("after", "y", 2, 1), ("after", "z", 2, 2), ("before", "x", 1, 3), ("before", "y", 2, 1), ("before", "z", 2, 2)]
 
 
+WHOLE_ROWS = [
+    reports.clean_survey,
+]
+
+
+@pytest.mark.parametrize("report", WHOLE_ROWS, ids=lambda r: r.__name__)
+def test_jobs_on_many_columns_sort_only_rows_that_may_repeat(spark, data_root, report):
+    plan = report(spark, f"{data_root}/sf0.001")._jdf.queryExecution().optimizedPlan().toString()
+    assert "Union" in plan and "getbit" in plan
+
+
 @pytest.mark.parametrize("report", ["persona_summary", "missing_before_after", "age_distribution"])
 def test_one_scan_of_the_responses(spark, data_root, report):
     from canvass.plans import reports

@@ -1,5 +1,6 @@
 """Edge cases of the operators on small rows built here."""
 
+import importlib
 import math
 
 import pytest
@@ -221,6 +222,20 @@ def test_jobs_on_many_columns_sort_only_rows_that_may_repeat(spark, data_root, r
     assert "Union" in plan and "getbit" in plan
 
 
+FILES_WRITTEN = [
+    ("canvass.sources.csv_io.write_csv", reports.export_clean_csv),
+]
+
+
+@pytest.mark.parametrize("step, report", FILES_WRITTEN, ids=lambda r: getattr(r, "__name__", None))
+def test_exports_sort_only_rows_that_may_repeat(spark, data_root, monkeypatch, step, report):
+    module, name = step.rsplit(".", 1)
+    run, given = getattr(importlib.import_module(module), name), []
+    monkeypatch.setattr(step, lambda df, *rest: given.append(df) or run(df, *rest))
+    report(spark, f"{data_root}/sf0.001")
+    assert "getbit" in given[0]._jdf.queryExecution().optimizedPlan().toString()
+
+
 @pytest.mark.parametrize("report", ["persona_summary", "missing_before_after", "age_distribution"])
 def test_one_scan_of_the_responses(spark, data_root, report):
     from canvass.plans import reports

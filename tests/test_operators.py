@@ -223,6 +223,7 @@ def test_jobs_on_many_columns_sort_only_rows_that_may_repeat(spark, data_root, r
 
 
 FILES_WRITTEN = [
+    ("canvass.plans.analyses.mark_small_groups", analyses.anonymised_release),
     ("canvass.sources.csv_io.write_csv", reports.export_clean_csv),
 ]
 

@@ -212,6 +212,7 @@ def test_gaps_before_and_after_in_one_table(spark):
 
 
 WHOLE_ROWS = [
+    reports.off_scale_answers,
     analyses.population_estimates,
     analyses.standardise_answers,
     reports.clean_survey,

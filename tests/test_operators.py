@@ -212,6 +212,7 @@ def test_gaps_before_and_after_in_one_table(spark):
 
 
 WHOLE_ROWS = [
+    analyses.intent_drivers,
     reports.off_scale_answers,
     analyses.population_estimates,
     analyses.standardise_answers,

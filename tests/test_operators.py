@@ -10,7 +10,7 @@ from canvass.codebook import scale_positions
 from canvass.functions.scalar import first_word, percent
 from canvass.operators import profiling, stats, tabulate
 from canvass.operators.clean import encode_ordinal, encode_target, impute_group_mode
-from canvass.operators.ingest import latest_whole_rows, may_repeat, merge_latest, null_missing_tokens, reject_reason
+from canvass.operators.ingest import collapse_whole_copies, latest_whole_rows, may_repeat, merge_latest, null_missing_tokens, reject_reason
 from canvass.operators.selection import filter_segments, sample_rows, top_k
 from canvass.plans import analyses, reports
 from canvass.sources.tables import read_responses
@@ -259,3 +259,10 @@ def test_only_rows_whose_key_may_repeat_are_sorted(spark):
     for r in marked:
         expected[r["key"]] = max(r["n"], expected.get(r["key"], -1))
     assert latest == expected and latest_whole_rows(rows, "key", ["n"]).count() == len(expected)
+
+
+def test_copies_of_whole_rows_collapse(spark):
+    rows = spark.range(1000).selectExpr("id % 990 response_id", "timestamp_seconds(id % 990) received_at", "timestamp_seconds(0) submitted_at")
+    once = collapse_whole_copies(rows)
+    assert sorted(r.response_id for r in once.collect()) == list(range(990))
+    assert "getbit" in once._jdf.queryExecution().optimizedPlan().toString()

@@ -212,6 +212,7 @@ def test_gaps_before_and_after_in_one_table(spark):
 
 
 WHOLE_ROWS = [
+    reports.stream_ingest_responses,
     analyses.intent_drivers,
     reports.off_scale_answers,
     analyses.population_estimates,

@@ -10,7 +10,7 @@ from canvass.codebook import scale_positions
 from canvass.functions.scalar import first_word, percent
 from canvass.operators import profiling, stats, tabulate
 from canvass.operators.clean import encode_ordinal, encode_target, impute_group_mode
-from canvass.operators.ingest import collapse_whole_copies, latest_whole_rows, may_repeat, merge_latest, null_missing_tokens, reject_reason
+from canvass.operators.ingest import collapse_whole_copies, latest_per_key, latest_whole_rows, may_repeat, merge_latest, null_missing_tokens, reject_reason
 from canvass.operators.selection import filter_segments, sample_rows, top_k
 from canvass.plans import analyses, reports
 from canvass.sources.tables import read_responses
@@ -242,6 +242,20 @@ def test_exports_sort_only_rows_that_may_repeat(spark, data_root, monkeypatch, s
     assert "getbit" in given[0]._jdf.queryExecution().optimizedPlan().toString()
 
 
+def test_gaps_are_counted_without_sorting_the_values(spark):
+    df = _df(spark, [(1, 1, None, "a"), (1, 2, "b", None), (2, 1, None, None)], "key long, at long, x string, y string")
+    picked = []
+
+    def latest(rows):
+        picked.extend(rows.columns)
+        return latest_per_key(rows, "key", ["at"])
+
+    fixed = df.withColumn("was", F.struct("x", "y")).withColumn("x", F.coalesce("x", F.lit("-")))
+    got = sorted(tuple(r) for r in profiling.null_before_after(fixed, "was", ["key", "at"], latest).collect())
+    assert got == [("after", "y", 2, 1), ("before", "x", 1, 2), ("before", "y", 2, 1)]
+    assert not {"x", "y", "was"} & set(picked)
+
+
 @pytest.mark.parametrize("report", ["persona_summary", "missing_before_after", "age_distribution"])
 def test_one_scan_of_the_responses(spark, data_root, report):
     from canvass.plans import reports

@@ -2,12 +2,13 @@
 
 import itertools
 import math
+from collections import Counter
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from canvass.operators.mining import association_rules
+from canvass.operators.mining import association_rules, frequent_item_sets
 from canvass.plans import reports
 from canvass.plans.survey import Survey
 
@@ -93,6 +94,16 @@ def test_rules_match_brute_force(spark):
         assert np.allclose(got[k], want[k])
 
 
+def test_item_sets_of_many_items(spark):
+    # Made-up baskets of 70 items, more than one mask holds; each basket is there 50 times.
+    names = [f"i{n:02d}" for n in range(70)]
+    baskets = [names[at:at + 4] for at in range(0, 67)] + [["i00", "i69"], ["i00", "i69", "rare"]]
+    df = spark.createDataFrame([(b,) for b in baskets], "items array<string>").crossJoin(spark.range(50))
+    found = {tuple(r["items"]): r["freq"] for r in frequent_item_sets(df, "items", 100).collect()}
+    sets = Counter(s for b in baskets for k in range(1, 5) for s in itertools.combinations(b, k))
+    assert found == {s: 50 * n for s, n in sets.items() if n >= 2}
+
+
 def test_survey_rules_match_brute_force(spark, tables):
     got = reports.habit_association_rules(spark, tables).toPandas()
     from canvass.operators.mining import basket
